@@ -441,3 +441,22 @@ def screening_audit_report(sources: Sources, start: dt.date | None = None,
     if start is not None or end is not None:
         cfg = cfg.with_period(start or cfg.start, end or cfg.end)
     return Audit(sources, cfg).report
+
+
+def attach_first_screen(audit: Audit) -> DataFrame:
+    """Each cohort row (bag) with its patient's first screen and screen count.
+
+    The first screen attaches only where its clinic equals the row's clinic
+    (exact comparison); the screen count only where it is above 0.
+    """
+    rows = audit.cohort.select("visit_id", "mrn", "clinic", "specialty")
+    per = audit.first_screen.filter(F.col("mrn").isNotNull()).join(
+        audit.screens_per_patient.filter(F.col("n") > 0).select("mrn", F.col("n").alias("patient_n")),
+        "mrn", "left")
+    j = left_join_chain(rows, "mrn", [per])
+    at = F.col("first_clinic") == F.col("clinic")
+    return j.select("visit_id", "mrn", "clinic", "specialty",
+                    F.when(at, F.col("first_clinic")).alias("first_clinic"),
+                    F.when(at, F.col("first_specialty")).alias("first_specialty"),
+                    F.when(at, F.col("first_score")).alias("first_score"),
+                    "patient_n")
