@@ -84,3 +84,30 @@ def text_answers(doc_links: DataFrame, observations: DataFrame) -> DataFrame:
     obs = observations.select("observation_id", "value_text")
     return doc_links.filter(F.col("observation_id").isNotNull()) \
         .join(obs, on="observation_id", how="inner")
+
+
+def all_answers(doc_links: DataFrame, list_values: DataFrame, observations: DataFrame,
+                text_items: Sequence[int]) -> DataFrame:
+    """List and free-text answers of the links in one join.
+
+    Links of ``text_items`` are resolved through their observation id,
+    other links through their link id with the visit's client required on
+    the value.  Both value tables are brought to one shape (kind, key,
+    client, answer, time) and joined once, so the links are shuffled once
+    for both kinds.  Adds ``answer`` and ``value_created_ts``.
+    """
+    is_text = F.col("item_id").isin(list(text_items)) if text_items else F.lit(False)
+    dl = doc_links.withColumn("_kind", is_text.cast("int")).withColumn(
+        "_key", F.when(is_text, F.col("observation_id")).otherwise(F.col("link_id")))
+    dl = dl.filter(F.col("_key").isNotNull())
+    lv = list_values.select(F.lit(0).alias("_kind"), F.col("link_id").alias("_key"),
+                            F.col("client_id").alias("_vclient"), "answer",
+                            F.col("created_ts").alias("value_created_ts"))
+    ob = observations.select(F.lit(1).alias("_kind"), F.col("observation_id").alias("_key"),
+                             F.lit(None).cast("long").alias("_vclient"),
+                             F.col("value_text").alias("answer"),
+                             F.lit(None).cast("timestamp_ntz").alias("value_created_ts"))
+    vals = lv.unionByName(ob)
+    j = dl.join(vals, on=["_kind", "_key"], how="inner")
+    j = j.filter((F.col("_kind") == 1) | (F.col("_vclient") == F.col("client_id")))
+    return j.drop("_kind", "_key", "_vclient")

@@ -34,12 +34,15 @@ from oncaudit.functions.text import (
     band_flag, concat_strict, decode_yes_no, fold, recode_sentinel, row_total,
     text_match_folded, text_to_int, zero_or_null,
 )
-from oncaudit.operators.eav import CHART, NAMED, document_links, list_answers, text_answers
+from oncaudit.operators.eav import (
+    CHART, NAMED, all_answers, document_links, list_answers, text_answers,
+)
 from oncaudit.operators.firsts import first_per_group
-from oncaudit.operators.joins import broadcast_if_bounded, left_join_chain, split_null_keys
+from oncaudit.operators.joins import broadcast_all_if_bounded, left_join_chain
 from oncaudit.operators.pivot import pivot_any
 from oncaudit.operators.windows import day_window_sums
 from oncaudit.sources.tables import Sources
+from oncaudit.sources.workdir import work_dir
 
 # The five visit fields that key the per-visit results.
 V5 = ["patient", "mrn", "visit_number", "clinic", "specialty"]
@@ -84,16 +87,27 @@ class Audit:
     """All stages of one audit run over ``sources`` with configuration ``cfg``."""
 
     def __init__(self, sources: Sources, cfg: AuditConfig = DEFAULT_CONFIG,
-                 shared: bool = True) -> None:
+                 shared: bool = True, materialize: str = "checkpoint") -> None:
         self.src = sources
         self.cfg = cfg
         self.shared = shared
+        self.materialize = materialize
         self._persisted: list[DataFrame] = []
 
     # -- housekeeping -----------------------------------------------------
     def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialise a stage that several later stages read.
+
+        ``checkpoint`` (the default) writes it to the session's checkpoint
+        folder: later plans start from the written rows, which keeps them
+        short and survives the loss of any executor.  ``persist`` caches it
+        instead (recomputed from lineage when blocks are lost).
+        """
         if not self.shared:
             return df
+        if self.materialize == "checkpoint":
+            work_dir(df.sparkSession)
+            return df.checkpoint(eager=True)
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(df)
         return df
@@ -123,10 +137,10 @@ class Audit:
         v = self.src.visits.filter(
             location_filter(cfg) & period_filter("admit_ts", cfg.start, cfg.end)
             & type_status_filter(cfg))
-        locs = broadcast_if_bounded(self.src.locations.select("location_id", "location_name"))
-        disp = broadcast_if_bounded(self.src.location_displays.select("location_id", "display_name"))
-        svc = broadcast_if_bounded(self.services.select(
-            "service_id", "service", "service_subgroup", "specialty"))
+        locs, disp, svc = broadcast_all_if_bounded([
+            self.src.locations.select("location_id", "location_name"),
+            self.src.location_displays.select("location_id", "display_name"),
+            self.services.select("service_id", "service", "service_subgroup", "specialty")])
         j = v.join(locs, "location_id").join(disp, "location_id").join(svc, "service_id")
         out = j.select(
             "mrn", "visit_number", F.to_date("admit_ts").alias("admit_date"),
@@ -168,37 +182,50 @@ class Audit:
 
     @cached_property
     def answers(self) -> DataFrame:
-        """List answers of every configured item for the history visits, one pass.
+        """List and text answers of every configured item for the history visits.
 
-        History visits include every cohort visit, so the cohort's answers and
-        the lookback's score counts come from the same read of the document,
-        link and value tables.
+        One pass over the document, link and value tables: history visits
+        include every cohort visit, so the cohort's answers and the
+        lookback's score counts come from the same read.
         """
-        dl = self._doc_links(self._visit_keys(self.history), self.cfg.list_items)
-        return self._keep(list_answers(dl, self.src.list_values))
+        cfg = self.cfg
+        dl = self._doc_links(self._visit_keys(self.history),
+                             cfg.list_items + (cfg.comment_item,))
+        return self._keep(all_answers(dl, self.src.list_values, self.src.observations,
+                                      (cfg.comment_item,)))
+
+    @cached_property
+    def visit_answers(self) -> DataFrame:
+        """Cohort rows joined to their visit's answers, partitioned by visit number.
+
+        Every per-visit result groups by the visit fields, which include the
+        visit number, and is joined on the visit number; partitioning once
+        here lets all of them run without another shuffle.
+        """
+        rows = self.cohort.select("visit_id", *V5)
+        a = self.answers.drop("client_id")
+        j = rows.join(a, on="visit_id", how="inner").repartition("visit_number")
+        return self._keep(j)
 
     def item_answers(self, item: int, rule: str) -> DataFrame:
-        """Per-visit list answers of one item, reached by ``rule``."""
+        """Per-visit answers of one item, reached by ``rule``."""
         if self.shared:
             a = self.answers
         else:
             dl = self._doc_links(self._cohort_visit_keys(), (item,))
-            a = list_answers(dl, self.src.list_values)
+            a = (text_answers(dl, self.src.observations).withColumnRenamed("value_text", "answer")
+                 if item == self.cfg.comment_item else list_answers(dl, self.src.list_values))
         return a.filter((F.col("item_id") == item) & F.col(rule))
 
     def cohort_answers(self, item: int, rule: str) -> DataFrame:
         """Answers of one item joined to the cohort rows (bag) of their visit."""
+        if self.shared:
+            a = self.visit_answers
+            return a.filter((F.col("item_id") == item) & F.col(rule))
         rows = self.cohort.select("visit_id", *V5)
         a = self.item_answers(item, rule).drop("client_id")
         return rows.join(a, on="visit_id", how="inner")
 
-    @cached_property
-    def comment_answers(self) -> DataFrame:
-        """Free-text comments on chart-matched documents, joined to cohort rows."""
-        dl = self._doc_links(self._cohort_visit_keys(), (self.cfg.comment_item,))
-        t = text_answers(dl.filter(F.col(CHART)), self.src.observations).drop("client_id")
-        return self.cohort.select("visit_id", *V5).join(t, on="visit_id", how="inner")
-
     # -- per-visit results ---------------------------------------------------
     @cached_property
     def distress_scores(self) -> DataFrame:
@@ -233,8 +260,9 @@ class Audit:
     @cached_property
     def comments(self) -> DataFrame:
         """Distinct (visit fields, document name, creation time, comment) rows."""
-        return self.comment_answers.select(
-            *V5, "document_name", "created_ts", F.col("value_text").alias("comment")).distinct()
+        a = self.cohort_answers(self.cfg.comment_item, CHART)
+        return a.select(*V5, "document_name", "created_ts",
+                        F.col("answer").alias("comment")).distinct()
 
     # -- per-patient results -------------------------------------------------
     @cached_property
@@ -260,11 +288,8 @@ class Audit:
                                F.col("specialty").alias("first_specialty"),
                                F.col("score").alias("first_score"))
         mrns = self.cohort.select("mrn").distinct()
-        keyed, unkeyed = split_null_keys(mrns, ["mrn"])
-        out = keyed.join(firsts, "mrn", "left")
-        nulls = unkeyed.select("mrn", *[F.lit(None).cast("string").alias(c)
-                                        for c in ("first_clinic", "first_specialty", "first_score")])
-        return out.unionByName(nulls)
+        # Distinct mrns hold at most one NULL, so the join has no NULL-key pile-up.
+        return mrns.join(firsts, "mrn", "left")
 
     @cached_property
     def visit_score_counts(self) -> DataFrame:
@@ -299,13 +324,14 @@ class Audit:
         return out.filter(F.col("_all") > 0).select("mrn", F.col("n").cast("long").alias("n"))
 
     # -- assembly and report ---------------------------------------------------
-    def _per_patient(self) -> DataFrame:
+    @cached_property
+    def per_patient(self) -> DataFrame:
         """First screen, lookback count and positive screen count per cohort mrn."""
         spp = self.screens_per_patient.filter(F.col("n") > 0) \
             .select("mrn", F.col("n").alias("StresslvlCountReport"))
         lb = self.lookback_screen_count.select("mrn", F.col("n").alias("StressLvlCNT"))
         fs = self.first_screen.filter(F.col("mrn").isNotNull())
-        return fs.join(lb, "mrn", "left").join(spp, "mrn", "left")
+        return self._keep(fs.join(lb, "mrn", "left").join(spp, "mrn", "left"))
 
     @cached_property
     def visit_assembly(self) -> DataFrame:
@@ -323,7 +349,7 @@ class Audit:
             F.col("service").alias("Service"), F.col("specialty").alias("Specailty"),
             F.col("admit_ts").alias("DateofService"), F.col("type_code").alias("TypeCode"),
             F.col("care_level_code").alias("CareLevelCode")).distinct()
-        pp = self._per_patient().withColumnRenamed("mrn", "MedRecNum")
+        pp = self.per_patient.withColumnRenamed("mrn", "MedRecNum")
         w = left_join_chain(w, "MedRecNum", [pp])
         at_clinic = F.col("first_clinic") == F.col("CurrentLocation")
         w = w.select(
@@ -334,6 +360,10 @@ class Audit:
             F.when(at_clinic, F.col("first_specialty")).alias("FirstEncounterSpecialty"),
             F.when(at_clinic, F.col("first_score")).alias("FirstScreen"))
 
+        # Shuffle the spine once by visit number; the parts below derive from
+        # answers already partitioned that way, so the joins need no exchange.
+        w = w.repartition("VisitNumber")
+
         def by_vn(df: DataFrame, *cols: Column) -> DataFrame:
             return df.select(F.col("visit_number").alias("VisitNumber"), *cols).distinct()
 
