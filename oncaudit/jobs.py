@@ -161,3 +161,44 @@ def source_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of offending source rows per check; the rows go to a quarantine table."""
     path = job_dir(spark, "source_integrity_check", source_dir) + "/quarantine"
     return quality.source_integrity_check(_src(spark, source_dir), path, DEFAULT_CONFIG)
+
+
+# -- streaming ----------------------------------------------------------------------------------
+
+def _stream_job(fn, name: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        from oncaudit.streaming.common import stream_path
+        path = job_dir(spark, name, source_dir)
+        return fn(spark, _src(spark, source_dir), stream_path(source_dir, None), path)
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _streaming():
+    from oncaudit.streaming import jobs as s
+    return s
+
+
+def streaming_visit_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-visit distress scores kept current from the list-answer stream."""
+    return _stream_job(_streaming().visit_scores_stream, "streaming_visit_scores")(spark, source_dir)
+
+
+def streaming_clinic_daily_screens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily score answers per clinic from the list-answer stream."""
+    return _stream_job(_streaming().clinic_daily_screens_stream,
+                       "streaming_clinic_daily_screens")(spark, source_dir)
+
+
+def streaming_lookback_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-patient lookback screen counts kept current from the list-answer stream."""
+    return _stream_job(_streaming().lookback_count_stream, "streaming_lookback_count")(spark, source_dir)
+
+
+def streaming_answer_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed answers validated into clean and quarantine tables, with copy counts."""
+    s = _streaming()
+    path = job_dir(spark, "streaming_answer_quarantine", source_dir)
+    from oncaudit.streaming.common import stream_path
+    return s.answer_quarantine_stream(spark, _src(spark, source_dir), stream_path(source_dir, None), path)
