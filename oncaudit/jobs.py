@@ -202,3 +202,12 @@ def streaming_answer_quarantine(spark: SparkSession, source_dir: str) -> DataFra
     path = job_dir(spark, "streaming_answer_quarantine", source_dir)
     from oncaudit.streaming.common import stream_path
     return s.answer_quarantine_stream(spark, _src(spark, source_dir), stream_path(source_dir, None), path)
+
+
+def visit_screening_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One status row per visit of 2023-2025, merged batch by batch as records arrive."""
+    import datetime as dt
+    from oncaudit.streaming.upsert import upsert_visit_status
+    cfg = DEFAULT_CONFIG.with_period(dt.date(2023, 1, 1), dt.date(2025, 12, 31))
+    path = job_dir(spark, "visit_screening_status_upsert", source_dir)
+    return upsert_visit_status(spark, _src(spark, source_dir), path, cfg)

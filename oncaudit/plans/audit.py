@@ -406,8 +406,13 @@ class Audit:
     @cached_property
     def report(self) -> DataFrame:
         """The 71-column screening audit report (see :data:`REPORT_COLUMNS`)."""
+        return self.report_rows()
+
+    def report_rows(self, with_visit_id: bool = False) -> DataFrame:
+        """The report; with ``with_visit_id`` each row also names its cohort visit."""
         cfg = self.cfg
-        v = self.cohort.select(
+        extra = ["visit_id"] if with_visit_id else []
+        v = self.cohort.select(*extra,
             F.col("patient").alias("Patient"), F.col("mrn").alias("MedRecNum"),
             F.col("visit_number").alias("VisitNumber"), F.col("admit_ts").alias("DateofService"),
             F.col("provider_name").alias("ProviderDisplayName"),
@@ -433,7 +438,7 @@ class Audit:
         bands = [band_flag(first_value, lo, hi).alias(name) for name, lo, hi in cfg.bands]
         completed = F.when(F.col("FirstScreen").isNotNull(), 1).otherwise(0)
         return r.select(
-            "Patient", "MedRecNum", "VisitNumber", "DateofService", "ProviderDisplayName",
+            *extra, "Patient", "MedRecNum", "VisitNumber", "DateofService", "ProviderDisplayName",
             current.alias("CurrentLocation"), first_loc.alias("FirstScreenLocation"),
             "Service", "ServiceSubGroup", "Specailty", "TypeCode", "CareLevelCode",
             "StressLvl", "FirstScreen", "StressRefused", "ScreenedInLast45Days", "StressLvlCNT",
