@@ -211,3 +211,9 @@ def visit_screening_status_upsert(spark: SparkSession, source_dir: str) -> DataF
     cfg = DEFAULT_CONFIG.with_period(dt.date(2023, 1, 1), dt.date(2025, 12, 31))
     path = job_dir(spark, "visit_screening_status_upsert", source_dir)
     return upsert_visit_status(spark, _src(spark, source_dir), path, cfg)
+
+
+def missed_screen_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each visit of the period scored with its chance of a missed screen."""
+    from oncaudit.plans.risk import missed_screen_risk
+    return missed_screen_risk(_src(spark, source_dir), DEFAULT_CONFIG)
