@@ -33,6 +33,8 @@ def day_window_sums(events: DataFrame, entity: str, ts: str, measures: Sequence[
     day = F.to_date(F.col(ts))
     at_midnight = F.col(ts) == day.cast("timestamp_ntz")
     ev = events.filter(F.col(ts).isNotNull() & F.col(entity).isNotNull())
+    measures = list(measures) + ["_events"]
+    ev = ev.withColumn("_events", F.lit(1).cast("long"))
     sums = [F.sum(F.col(m)).alias(m) for m in measures]
     mid_sums = [F.sum(F.when(at_midnight, F.col(m)).otherwise(0)).alias(f"_mid_{m}")
                 for m in measures]
@@ -42,11 +44,12 @@ def day_window_sums(events: DataFrame, entity: str, ts: str, measures: Sequence[
     whole = per_day.select(entity, "_day", *measures, F.explode(offsets).alias("_k")).select(
         entity, F.date_add(F.col("_day"), F.col("_k")).alias("anchor_date"), *measures)
     # The closing midnight: an event exactly at 00:00 of day d ends the window of D = d - after.
-    edge = per_day.select(
+    edge = per_day.filter(F.col("_mid__events") > 0).select(
         entity, F.date_add(F.col("_day"), -after_days).alias("anchor_date"),
         *[F.col(f"_mid_{m}").alias(m) for m in measures])
     both = whole.unionByName(edge)
-    return both.groupBy(entity, "anchor_date").agg(*[F.sum(m).alias(m) for m in measures])
+    out = both.groupBy(entity, "anchor_date").agg(*[F.sum(m).alias(m) for m in measures])
+    return out.drop("_events")
 
 
 def range_pairs(anchors: DataFrame, history: DataFrame, entity: str,
