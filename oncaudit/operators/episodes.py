@@ -4,30 +4,41 @@ An episode starts at an entity's first day and covers ``length`` days
 after it; the first day beyond it starts the next episode.  The rule is a
 sequential scan, but it only needs each entity's distinct days, never its
 rows: those are bounded by the calendar span of the data (a few thousand
-even for decades), whatever the number of events per day.  The scan runs
-per entity in a small pandas function; the events are then labelled by an
-equality join on (entity, day).
+even for decades), whatever the number of events per day.  The distinct
+(entity, day) pairs are clustered by entity and sorted by day, and one
+pandas function per partition scans them in order; the events are then
+labelled by an equality join on (entity, day).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _episode_scan(length: int):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        days = pdf.sort_values("day")
-        starts, numbers = [], []
-        start, number = None, 0
-        for d in days["day"]:
-            if start is None or (d - start).days > length:
-                start, number = d, number + 1
-            starts.append(start)
-            numbers.append(number)
-        return pd.DataFrame({"entity": days["entity"].to_numpy(), "day": days["day"].to_numpy(),
-                             "episode_no": numbers, "episode_start": starts})
+def _scanner(length: int):
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_entity, start, number = None, None, 0
+        for pdf in batches:
+            entities = pdf["entity"].to_numpy()
+            days = pdf["day"].to_numpy(dtype="datetime64[D]").astype(np.int64)
+            starts = np.empty(len(pdf), dtype=np.int64)
+            numbers = np.empty(len(pdf), dtype=np.int32)
+            for i in range(len(pdf)):
+                e, d = entities[i], days[i]
+                if e != last_entity:
+                    last_entity, start, number = e, d, 1
+                elif d - start > length:
+                    start, number = d, number + 1
+                starts[i] = start
+                numbers[i] = number
+            yield pd.DataFrame({"entity": entities, "day": pdf["day"],
+                                "episode_no": numbers,
+                                "episode_start": starts.astype("datetime64[D]")})
     return scan
 
 
@@ -38,8 +49,9 @@ def episodes(events: DataFrame, entity: str, ts: str, length: int) -> DataFrame:
     """
     ev = events.filter(F.col(entity).isNotNull() & F.col(ts).isNotNull()) \
         .withColumn("_day", F.to_date(F.col(ts)))
-    days = ev.select(F.col(entity).alias("entity"), F.col("_day").alias("day")).distinct()
+    days = ev.select(F.col(entity).alias("entity"), F.col("_day").alias("day")).distinct() \
+        .repartition("entity").sortWithinPartitions("entity", "day")
     schema = f"entity {dict(ev.dtypes)[entity]}, day date, episode_no int, episode_start date"
-    labelled = days.groupBy("entity").applyInPandas(_episode_scan(length), schema)
+    labelled = days.mapInPandas(_scanner(length), schema)
     labelled = labelled.withColumnRenamed("entity", entity).withColumnRenamed("day", "_day")
     return ev.join(labelled, [entity, "_day"]).drop("_day")
