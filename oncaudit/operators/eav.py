@@ -30,7 +30,8 @@ NAMED, CHART, ANY = "named", "chart", "any"
 
 def document_links(visit_keys: DataFrame, documents: DataFrame, links: DataFrame,
                    items: Sequence[int], document_name: str,
-                   chart_items: Sequence[int] = (), rule: str = ANY) -> DataFrame:
+                   chart_items: Sequence[int] = (), rule: str = ANY,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Links of ``items`` on documents matched to the given visits.
 
     ``visit_keys`` has visit_id, client_id, chart_id and arc_type (the
@@ -39,11 +40,12 @@ def document_links(visit_keys: DataFrame, documents: DataFrame, links: DataFrame
     observation_id, named, chart.  With ``rule`` ``any``, items listed in
     ``chart_items`` keep links reached by the chart rule and other items
     links reached by the named rule; ``named``/``chart`` force one rule for
-    all items; ``both`` keeps links reached by either rule.
+    all items; ``both`` keeps links reached by either rule.  ``carry`` names
+    further visit columns to pass through.
     """
     vk = visit_keys.select("visit_id", "client_id",
                            F.col("chart_id").alias("_v_chart"),
-                           F.col("arc_type").alias("_v_arc"))
+                           F.col("arc_type").alias("_v_arc"), *carry)
     docs = documents.select(
         "document_id", "visit_id", "client_id", F.col("chart_id").alias("_d_chart"),
         F.col("arc_type").alias("_d_arc"), "document_name", "created_ts")
@@ -51,7 +53,7 @@ def document_links(visit_keys: DataFrame, documents: DataFrame, links: DataFrame
     chart = F.coalesce((F.col("_d_chart") == F.col("_v_chart"))
                        & (F.col("_d_arc") == F.col("_v_arc")), F.lit(False))
     m = vk.join(docs, on=["visit_id", "client_id"], how="inner") \
-        .select("visit_id", "client_id", "document_id", "document_name", "created_ts",
+        .select("visit_id", "client_id", *carry, "document_id", "document_name", "created_ts",
                 named.alias(NAMED), chart.alias(CHART))
     if rule == NAMED:
         m = m.filter(F.col(NAMED))

@@ -19,7 +19,7 @@ def order_key(col: str, ascending: bool = True, nulls_first: bool = True):
 
 def first_per_group(df: DataFrame, keys: Sequence[str],
                     order: Sequence[tuple[str, bool]],
-                    values: Sequence[str]) -> DataFrame:
+                    values: Sequence[str], extra: dict | None = None) -> DataFrame:
     """One row per distinct key: ``values`` taken together from the first row.
 
     ``order`` lists (column, nulls_first) pairs, all ascending.  The first
@@ -34,5 +34,6 @@ def first_per_group(df: DataFrame, keys: Sequence[str],
         fields += [flag.alias(f"_o{i}n"), c.alias(f"_o{i}")]
     fields += [F.col(v).alias(f"_v_{v}") for v in values]
     best = F.min(F.struct(*fields)).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best._v_{v}").alias(v) for v in values])
+    extra = extra or {}
+    out = df.groupBy(*keys).agg(best, *[c.alias(n) for n, c in extra.items()])
+    return out.select(*keys, *[F.col(f"_best._v_{v}").alias(v) for v in values], *extra)

@@ -168,17 +168,18 @@ class Audit:
     def _visit_keys(self, visits: DataFrame) -> DataFrame:
         cfg = self.cfg
         return visits.select(
-            "visit_id", "client_id", "chart_id",
+            "visit_id", "client_id", "chart_id", "admit_ts",
             recode_sentinel("arc_type", cfg.archive_sentinel, cfg.archive_sentinel_to).alias("arc_type"))
 
     def _cohort_visit_keys(self) -> DataFrame:
         return self.cohort.select("visit_id", "client_id", "chart_id", "arc_type").distinct()
 
-    def _doc_links(self, visit_keys: DataFrame, items: tuple[int, ...]) -> DataFrame:
+    def _doc_links(self, visit_keys: DataFrame, items: tuple[int, ...],
+                   carry: tuple[str, ...] = ()) -> DataFrame:
         cfg = self.cfg
         return document_links(visit_keys, self.src.clinical_documents,
                               self.src.observation_links, items, cfg.document_name,
-                              chart_items=cfg.chart_items)
+                              chart_items=cfg.chart_items, carry=carry)
 
     @cached_property
     def answers(self) -> DataFrame:
@@ -190,7 +191,7 @@ class Audit:
         """
         cfg = self.cfg
         dl = self._doc_links(self._visit_keys(self.history),
-                             cfg.list_items + (cfg.comment_item,))
+                             cfg.list_items + (cfg.comment_item,), carry=("admit_ts",))
         return self._keep(all_answers(dl, self.src.list_values, self.src.observations,
                                       (cfg.comment_item,)))
 
@@ -203,7 +204,7 @@ class Audit:
         here lets all of them run without another shuffle.
         """
         rows = self.cohort.select("visit_id", *V5)
-        a = self.answers.drop("client_id")
+        a = self.answers.drop("client_id", "admit_ts")
         j = rows.join(a, on="visit_id", how="inner").repartition("visit_number")
         return self._keep(j)
 
@@ -292,33 +293,38 @@ class Audit:
         return mrns.join(firsts, "mrn", "left")
 
     @cached_property
-    def visit_score_counts(self) -> DataFrame:
-        """Per history visit: its score rows (n_all) and non-NULL ones (n_nn)."""
-        a = self.item_answers(self.cfg.score_item, NAMED) if self.shared else list_answers(
-            self._doc_links(self._visit_keys(self.history), (self.cfg.score_item,))
-            .filter(F.col(NAMED)), self.src.list_values)
-        return a.groupBy("visit_id").agg(F.count(F.lit(1)).alias("n_all"),
-                                         F.count("answer").alias("n_nn"))
+    def history_scores(self) -> DataFrame:
+        """Score values of history visits: client, the visit's admit time, answer."""
+        if self.shared:
+            a = self.item_answers(self.cfg.score_item, NAMED)
+        else:
+            dl = self._doc_links(self._visit_keys(self.history), (self.cfg.score_item,),
+                                 carry=("admit_ts",)).filter(F.col(NAMED))
+            a = list_answers(dl, self.src.list_values)
+        return a.select("client_id", "admit_ts", "answer")
 
     @cached_property
     def lookback_screen_count(self) -> DataFrame:
         """Per mrn: score values in the lookback windows of all its cohort visits.
 
         Counts (cohort row, history visit, value) combinations without
-        deduplication.  History score counts are summed per (client, day)
-        and credited to the anchor dates whose window covers them, then
+        deduplication.  Score values are totalled per (client, day) and
+        credited to the anchor dates whose window covers them, then
         multiplied by the number of cohort rows on each (mrn, client, date);
         no visit pairs are materialised.
         """
         cfg = self.cfg
-        events = self.history.select("visit_id", "client_id", "admit_ts") \
-            .join(self.visit_score_counts, "visit_id")
+        events = self.history_scores.select(
+            "client_id", "admit_ts", F.lit(1).cast("long").alias("n_all"),
+            F.col("answer").isNotNull().cast("long").alias("n_nn"))
         sums = day_window_sums(events, "client_id", "admit_ts", ["n_all", "n_nn"],
-                               cfg.lookback_days, cfg.lookahead_days)
-        anchors = self.cohort.groupBy("mrn", "client_id", "admit_date") \
-            .agg(F.count(F.lit(1)).alias("_rows"))
-        j = anchors.join(sums, (anchors.client_id == sums.client_id)
-                         & (anchors.admit_date == sums.anchor_date))
+                               cfg.lookback_days, cfg.lookahead_days) \
+            .withColumnRenamed("anchor_date", "admit_date")
+        # Partition the anchors like the sums so the join needs one exchange only.
+        anchors = self.cohort.select("mrn", "client_id", "admit_date") \
+            .repartition("client_id", "admit_date") \
+            .groupBy("client_id", "admit_date", "mrn").agg(F.count(F.lit(1)).alias("_rows"))
+        j = anchors.join(sums, ["client_id", "admit_date"])
         out = j.groupBy("mrn").agg(F.sum(F.col("_rows") * F.col("n_all")).alias("_all"),
                                    F.sum(F.col("_rows") * F.col("n_nn")).alias("n"))
         return out.filter(F.col("_all") > 0).select("mrn", F.col("n").cast("long").alias("n"))
@@ -326,12 +332,25 @@ class Audit:
     # -- assembly and report ---------------------------------------------------
     @cached_property
     def per_patient(self) -> DataFrame:
-        """First screen, lookback count and positive screen count per cohort mrn."""
-        spp = self.screens_per_patient.filter(F.col("n") > 0) \
-            .select("mrn", F.col("n").alias("StresslvlCountReport"))
+        """First screen, lookback count and positive screen count per cohort mrn.
+
+        The first screen and the screen count come from one aggregation of
+        the scores per mrn.
+        """
+        firsts = first_per_group(
+            self.distress_scores.filter(F.col("mrn").isNotNull()), ["mrn"],
+            [("visit_number", True), ("created_ts", False), ("score", False),
+             ("clinic", False), ("specialty", False)],
+            ["clinic", "specialty", "score"], extra={"_n": F.count("score")})
+        firsts = firsts.select(
+            "mrn", F.col("clinic").alias("first_clinic"), F.col("specialty").alias("first_specialty"),
+            F.col("score").alias("first_score"),
+            F.when(F.col("_n") > 0, F.col("_n")).alias("StresslvlCountReport"))
         lb = self.lookback_screen_count.select("mrn", F.col("n").alias("StressLvlCNT"))
-        fs = self.first_screen.filter(F.col("mrn").isNotNull())
-        return self._keep(fs.join(lb, "mrn", "left").join(spp, "mrn", "left"))
+        mrns = self.cohort.select("mrn").filter(F.col("mrn").isNotNull()).distinct()
+        out = mrns.join(firsts, "mrn", "left").join(lb, "mrn", "left")
+        return self._keep(out.select("mrn", "first_clinic", "first_specialty", "first_score",
+                                     "StressLvlCNT", "StresslvlCountReport"))
 
     @cached_property
     def visit_assembly(self) -> DataFrame:
@@ -348,7 +367,7 @@ class Audit:
             F.col("visit_number").alias("VisitNumber"), F.col("clinic").alias("CurrentLocation"),
             F.col("service").alias("Service"), F.col("specialty").alias("Specailty"),
             F.col("admit_ts").alias("DateofService"), F.col("type_code").alias("TypeCode"),
-            F.col("care_level_code").alias("CareLevelCode")).distinct()
+            F.col("care_level_code").alias("CareLevelCode"))
         pp = self.per_patient.withColumnRenamed("mrn", "MedRecNum")
         w = left_join_chain(w, "MedRecNum", [pp])
         at_clinic = F.col("first_clinic") == F.col("CurrentLocation")
@@ -361,8 +380,9 @@ class Audit:
             F.when(at_clinic, F.col("first_score")).alias("FirstScreen"))
 
         # Shuffle the spine once by visit number; the parts below derive from
-        # answers already partitioned that way, so the joins need no exchange.
-        w = w.repartition("VisitNumber")
+        # answers already partitioned that way, so the joins need no exchange
+        # and the distinct runs within partitions.
+        w = w.repartition("VisitNumber").distinct()
 
         def by_vn(df: DataFrame, *cols: Column) -> DataFrame:
             return df.select(F.col("visit_number").alias("VisitNumber"), *cols).distinct()
