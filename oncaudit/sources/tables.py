@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,53 +64,61 @@ def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base, table)), table)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The ten source DataFrames of one audit."""
-
-    visits: DataFrame
-    locations: DataFrame
-    location_displays: DataFrame
-    services: DataFrame
-    service_groups: DataFrame
-    service_subgroups: DataFrame
-    clinical_documents: DataFrame
-    observation_links: DataFrame
-    list_values: DataFrame
-    observations: DataFrame
+    """The ten source DataFrames of one audit.
+
+    Tables are read on first use, so a query touching two tables reads (and
+    checks) only those two.  Each table is read once per ``Sources``.
+    """
+
+    def __init__(self, frames: Mapping[str, DataFrame] | None = None, loader=None) -> None:
+        self._frames = dict(frames or {})
+        self._loader = loader
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        frames = self.__dict__["_frames"]
+        if name not in frames:
+            loader = self.__dict__["_loader"]
+            if loader is None:
+                raise AttributeError(f"table {name} was not given")
+            frames[name] = loader(name)
+        return frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def replace(self, **tables: DataFrame) -> "Sources":
-        data = {t: self[t] for t in TABLES}
-        data.update({k: conform(v, k) for k, v in tables.items()})
-        return Sources(**data)
+        """A copy with some tables replaced (conformed to their schemas)."""
+        out = Sources(self._frames, self._loader)
+        out._frames.update({k: conform(v, k) for k, v in tables.items()})
+        return out
 
 
 def load_sources(spark: SparkSession, base: str,
                  tables: Mapping[str, str] | None = None) -> Sources:
-    """Read all ten tables from folder ``base``.
+    """Read the ten tables from folder ``base`` (each on first use).
 
     ``tables`` optionally maps a table name to a catalog table or a path of its
     own, for sites that keep some tables elsewhere.
     """
     tables = dict(tables or {})
-    out = {}
-    for t in TABLES:
+
+    def load(t: str) -> DataFrame:
         loc = tables.get(t)
         if loc is None:
-            out[t] = read_table(spark, base, t)
-        elif "/" in loc or loc.endswith(".parquet"):
-            out[t] = conform(spark.read.parquet(loc), t)
-        else:
-            out[t] = conform(spark.table(loc), t)
-    return Sources(**out)
+            return read_table(spark, base, t)
+        if "/" in loc or loc.endswith(".parquet"):
+            return conform(spark.read.parquet(loc), t)
+        return conform(spark.table(loc), t)
+
+    return Sources(loader=load)
 
 
 def sources_from_frames(frames: Mapping[str, DataFrame]) -> Sources:
     """Build :class:`Sources` from DataFrames, conforming each one."""
-    return Sources(**{t: conform(frames[t], t) for t in TABLES})
+    return Sources({t: conform(frames[t], t) for t in TABLES})
 
 
 def scan_sources(spark: SparkSession, base: str,
