@@ -195,18 +195,43 @@ class Audit:
         return self._keep(all_answers(dl, self.src.list_values, self.src.observations,
                                       (cfg.comment_item,)))
 
+    def _cohort_join_answers(self) -> DataFrame:
+        rows = self.cohort.select("visit_id", *V5)
+        return rows.join(self.answers.drop("client_id", "admit_ts"), on="visit_id", how="inner")
+
     @cached_property
     def visit_answers(self) -> DataFrame:
-        """Cohort rows joined to their visit's answers, partitioned by visit number.
+        """Answers of cohort rows that have a visit number, partitioned by it.
 
         Every per-visit result groups by the visit fields, which include the
         visit number, and is joined on the visit number; partitioning once
-        here lets all of them run without another shuffle.
+        here lets all of them run without another shuffle.  Rows without a
+        visit number are kept apart (:attr:`unnumbered_answers`), since
+        hashing them would send them all to one task.
         """
-        rows = self.cohort.select("visit_id", *V5)
-        a = self.answers.drop("client_id", "admit_ts")
-        j = rows.join(a, on="visit_id", how="inner").repartition("visit_number")
-        return self._keep(j)
+        j = self._cohort_join_answers().filter(F.col("visit_number").isNotNull())
+        return self._keep(j.repartition("visit_number"))
+
+    @cached_property
+    def unnumbered_answers(self) -> DataFrame:
+        """Answers of cohort rows whose visit number is NULL."""
+        return self._cohort_join_answers().filter(F.col("visit_number").isNull())
+
+    def _per_visit(self, build, item: int, rule: str, numbered_only: bool = False) -> DataFrame:
+        """``build`` applied to one item's answers of the cohort rows.
+
+        With shared stages, numbered and unnumbered rows are built apart and
+        unioned: their visit-field groups never overlap, so the union keeps
+        every group whole.  ``numbered_only`` skips the unnumbered rows,
+        which never match a visit-number join.
+        """
+        if not self.shared:
+            return build(self.cohort_answers(item, rule))
+        sel = (F.col("item_id") == item) & F.col(rule)
+        numbered = build(self.visit_answers.filter(sel))
+        if numbered_only:
+            return numbered
+        return numbered.unionByName(build(self.unnumbered_answers.filter(sel)))
 
     def item_answers(self, item: int, rule: str) -> DataFrame:
         """Per-visit answers of one item, reached by ``rule``."""
@@ -221,49 +246,69 @@ class Audit:
     def cohort_answers(self, item: int, rule: str) -> DataFrame:
         """Answers of one item joined to the cohort rows (bag) of their visit."""
         if self.shared:
-            a = self.visit_answers
-            return a.filter((F.col("item_id") == item) & F.col(rule))
+            sel = (F.col("item_id") == item) & F.col(rule)
+            return self.visit_answers.filter(sel).unionByName(self.unnumbered_answers.filter(sel))
         rows = self.cohort.select("visit_id", *V5)
         a = self.item_answers(item, rule).drop("client_id")
         return rows.join(a, on="visit_id", how="inner")
 
     # -- per-visit results ---------------------------------------------------
+    @staticmethod
+    def _scores_of(a: DataFrame) -> DataFrame:
+        return a.select(*V5, "document_name", "created_ts",
+                        F.rtrim("answer").alias("score")).distinct()
+
+    def scores(self, numbered_only: bool = False) -> DataFrame:
+        return self._per_visit(self._scores_of, self.cfg.score_item, NAMED, numbered_only)
+
     @cached_property
     def distress_scores(self) -> DataFrame:
         """Distinct (visit fields, document name, creation time, score) rows."""
-        a = self.cohort_answers(self.cfg.score_item, NAMED)
-        return a.select(*V5, "document_name", "created_ts",
-                        F.rtrim("answer").alias("score")).distinct()
+        return self.scores()
 
-    def checklist(self, name: str) -> DataFrame:
+    def checklist(self, name: str, numbered_only: bool = False) -> DataFrame:
         """0/1 cell per label and the total, per visit with any answer."""
         ch: Checklist = self.cfg.checklist(name)
-        a = self.cohort_answers(ch.item_id, ch.rule)
         cells = [(lab.lower().rstrip(" "), col) for lab, col in ch.cells]
-        p = pivot_any(a, V5, fold("answer"), cells)
         counted = [c for _, c in ch.cells[: len(ch.labels)]]
-        return p.select(*V5, row_total(counted).cast("int").alias(ch.total_column),
-                        *[c for _, c in ch.cells])
+
+        def build(a: DataFrame) -> DataFrame:
+            p = pivot_any(a, V5, fold("answer"), cells)
+            return p.select(*V5, row_total(counted).cast("int").alias(ch.total_column),
+                            *[c for _, c in ch.cells])
+        return self._per_visit(build, ch.item_id, ch.rule, numbered_only)
+
+    def attestations(self, numbered_only: bool = False) -> DataFrame:
+        def build(a: DataFrame) -> DataFrame:
+            return a.groupBy(*V5).agg(
+                F.max(decode_yes_no("answer", "attestation answer")).cast("int").alias("attested"))
+        return self._per_visit(build, self.cfg.attestation_item, NAMED, numbered_only)
 
     @cached_property
     def attestation(self) -> DataFrame:
         """Highest decoded answer to 'screened in the last 45 days?' per visit."""
-        a = self.cohort_answers(self.cfg.attestation_item, NAMED)
-        return a.groupBy(*V5).agg(
-            F.max(decode_yes_no("answer", "attestation answer")).cast("int").alias("attested"))
+        return self.attestations()
+
+    def declines(self, numbered_only: bool = False) -> DataFrame:
+        def build(a: DataFrame) -> DataFrame:
+            return a.select(*V5, decode_yes_no("answer", "declined answer").alias("declined")).distinct()
+        return self._per_visit(build, self.cfg.declined_item, NAMED, numbered_only)
 
     @cached_property
     def declined(self) -> DataFrame:
         """Distinct decoded answers to 'declined screening' per visit."""
-        a = self.cohort_answers(self.cfg.declined_item, NAMED)
-        return a.select(*V5, decode_yes_no("answer", "declined answer").alias("declined")).distinct()
+        return self.declines()
+
+    def comment_rows(self, numbered_only: bool = False) -> DataFrame:
+        def build(a: DataFrame) -> DataFrame:
+            return a.select(*V5, "document_name", "created_ts",
+                            F.col("answer").alias("comment")).distinct()
+        return self._per_visit(build, self.cfg.comment_item, CHART, numbered_only)
 
     @cached_property
     def comments(self) -> DataFrame:
         """Distinct (visit fields, document name, creation time, comment) rows."""
-        a = self.cohort_answers(self.cfg.comment_item, CHART)
-        return a.select(*V5, "document_name", "created_ts",
-                        F.col("answer").alias("comment")).distinct()
+        return self.comment_rows()
 
     # -- per-patient results -------------------------------------------------
     @cached_property
@@ -387,14 +432,15 @@ class Audit:
         def by_vn(df: DataFrame, *cols: Column) -> DataFrame:
             return df.select(F.col("visit_number").alias("VisitNumber"), *cols).distinct()
 
+        # Rows without a visit number never match these joins; leave them out.
         parts = [
-            by_vn(self.distress_scores, F.col("score").alias("StressLvl")),
-            by_vn(self.attestation, F.col("attested").alias("ScreenedInLast45Days")),
-            by_vn(self.declined, F.col("declined").alias("StressRefused")),
+            by_vn(self.scores(True), F.col("score").alias("StressLvl")),
+            by_vn(self.attestations(True), F.col("attested").alias("ScreenedInLast45Days")),
+            by_vn(self.declines(True), F.col("declined").alias("StressRefused")),
         ]
         for ch in self.cfg.checklists:
-            parts.append(by_vn(self.checklist(ch.name), *[F.col(x) for x in ch.columns]))
-        parts.append(by_vn(self.comments, F.col("comment").alias("Distress_Screening_Comment")))
+            parts.append(by_vn(self.checklist(ch.name, True), *[F.col(x) for x in ch.columns]))
+        parts.append(by_vn(self.comment_rows(True), F.col("comment").alias("Distress_Screening_Comment")))
         s = left_join_chain(w, "VisitNumber", parts)
 
         screened = (F.coalesce(F.col("StressLvlCNT") > 0, F.lit(False))
