@@ -201,16 +201,13 @@ class Audit:
 
     @cached_property
     def visit_answers(self) -> DataFrame:
-        """Answers of cohort rows that have a visit number, partitioned by it.
+        """Answers of cohort rows that have a visit number.
 
-        Every per-visit result groups by the visit fields, which include the
-        visit number, and is joined on the visit number; partitioning once
-        here lets all of them run without another shuffle.  Rows without a
-        visit number are kept apart (:attr:`unnumbered_answers`), since
-        hashing them would send them all to one task.
+        Rows without a visit number are kept apart (:attr:`unnumbered_answers`),
+        since hashing them by visit number would send them all to one task.
         """
         j = self._cohort_join_answers().filter(F.col("visit_number").isNotNull())
-        return self._keep(j.repartition("visit_number"))
+        return self._keep(j)
 
     @cached_property
     def unnumbered_answers(self) -> DataFrame:
@@ -228,7 +225,10 @@ class Audit:
         if not self.shared:
             return build(self.cohort_answers(item, rule))
         sel = (F.col("item_id") == item) & F.col(rule)
-        numbered = build(self.visit_answers.filter(sel))
+        # One shuffle by visit number per item: the grouping by visit fields,
+        # the distinct values per visit number and the joins on it then run
+        # inside those partitions.  The items' volumes add up to one pass.
+        numbered = build(self.visit_answers.filter(sel).repartition("visit_number"))
         if numbered_only:
             return numbered
         return numbered.unionByName(build(self.unnumbered_answers.filter(sel)))
