@@ -33,9 +33,14 @@ def work_dir(spark: SparkSession) -> str:
     return base
 
 
+# Version of the layout of job state (stream checkpoints, upsert versions).
+# A new layout gets new folders, so a job never resumes from state it cannot read.
+STATE_LAYOUT = 2
+
+
 def job_dir(spark: SparkSession, job: str, *key: object) -> str:
     """A stable folder for ``job`` over the given inputs, so a rerun resumes."""
-    digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(repr((STATE_LAYOUT, *key)).encode()).hexdigest()[:16]
     base = work_dir(spark)
     return f"{base.rstrip('/')}/oncaudit/{job}/{digest}"
 
