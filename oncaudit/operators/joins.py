@@ -66,6 +66,6 @@ def left_join_chain(left: DataFrame, key: str, rights: Sequence[DataFrame]) -> D
     out = keyed
     for r in rights:
         out = out.join(r, on=key, how="left")
-    for r in rights:
-        unkeyed = with_null_columns(unkeyed, r, skip=[key])
-    return out.unionByName(unkeyed)
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name)
+             for r in rights for f in r.schema.fields if f.name != key]
+    return out.unionByName(unkeyed.select("*", *nulls))
