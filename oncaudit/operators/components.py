@@ -1,11 +1,11 @@
-"""Connected components of a bipartite entity graph by min-label propagation.
-
-Entities (for example client records) link to shared attributes (a record
-number, a chart).  Each round, every attribute takes the smallest label of
-its entities and every entity the smallest label of its attributes, two
-grouped aggregations that Spark combines on the mappers.  Rounds repeat
-until no label changes; each round's labels are checkpointed so the
-lineage stays short and a lost executor costs one round at most.
+"""Connected components of a graph held as a table of edges.
+
+Two steps alternate: every node points its larger neighbours at its smallest
+neighbour, then its smaller neighbours and itself.  Both are grouped
+aggregations and a join, and they shorten paths quickly, so the number of
+steps follows the logarithm of the longest chain and needs no limit.  Each
+step's edges are checkpointed: the lineage stays short and a lost executor
+costs one step at most.
 """
 
 from __future__ import annotations
@@ -16,32 +16,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: Sequence[DataFrame], node: str,
-                         max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """Point each node's larger (or not larger) neighbours at its smallest neighbour."""
+    around = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
+    if larger:
+        around = around.unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    else:
+        around = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    smallest = around.groupBy("u").agg(F.min("v").alias("m")) \
+        .select("u", F.least("u", "m").alias("m"))
+    joined = around.join(smallest, "u")
+    if larger:
+        return joined.filter(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return joined.select(F.col("v").alias("a"), F.col("m").alias("b")) \
+        .unionByName(smallest.select(F.col("u").alias("a"), F.col("m").alias("b")))
+
+
+def _state(edges: DataFrame) -> tuple:
+    """A digest of the whole edge set, equal for two steps only if nothing changed."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def link_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it can reach, for all linked nodes.
+
+    ``edges`` has two columns of one orderable type; direction, repeats and
+    loops do not matter, and rows with a NULL end are ignored.  Nodes whose
+    only edge is a loop are left out.
+    """
+    a, b = edges.columns
+    now = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b").distinct() \
+        .checkpoint(eager=True)
+    before, state = None, _state(now)
+    while state != before:
+        for larger in (True, False):
+            now = _star(now, larger).filter("a <> b").distinct()
+        now = now.checkpoint(eager=True)
+        before, state = state, _state(now)
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")) \
+        .unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: Sequence[DataFrame], node: str) -> DataFrame:
     """Smallest ``node`` value of each node's component.
 
     ``nodes`` has column ``node``; each edge table has ``node`` and one
-    attribute column ``attr`` (distinct pairs, no NULLs).  Output: ``node``
-    and ``component``.
+    attribute column ``attr`` that its nodes share (no NULLs).  Output:
+    ``node`` and ``component``.
     """
-    labels = nodes.select(node).distinct().withColumn("component", F.col(node))
-    if checkpoint:
-        labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        proposals = [labels]
-        for e in edges:
-            j = e.join(labels, node)
-            attr_min = j.groupBy("attr").agg(F.min("component").alias("_m"))
-            proposals.append(e.join(attr_min, "attr").select(node, F.col("_m").alias("component")))
-        merged = proposals[0]
-        for p in proposals[1:]:
-            merged = merged.unionByName(p)
-        new = merged.groupBy(node).agg(F.min("component").alias("component"))
-        if checkpoint:
-            new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("component", "_old"), node) \
-            .filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    links = None
+    for e in edges:
+        hub = e.groupBy("attr").agg(F.min(node).alias("_hub"))
+        found = e.join(hub, "attr").filter(F.col(node) != F.col("_hub")).select(node, "_hub")
+        links = found if links is None else links.unionByName(found)
+    everyone = nodes.select(node).distinct()
+    if links is None:
+        return everyone.withColumn("component", F.col(node))
+    labels = link_components(links).withColumnRenamed("node", node)
+    return everyone.join(labels, node, "left") \
+        .select(node, F.coalesce("component", node).alias("component"))
