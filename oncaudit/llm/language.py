@@ -190,27 +190,24 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
     return train(texts)
 
 
-def _predict(batches, shared):
-    model: LanguageModel = shared.value
-    for batch in batches:
-        langs, scores = [], []
-        texts = batch.column(batch.num_columns - 1)
-        for lo, hi in slices(texts, SLICE_BYTES):
-            parts = [_parsed(t or "", model.alphabet) for t in texts.slice(lo, hi - lo).to_pylist()]
-            if not model.languages:
-                langs += [UNKNOWN] * len(parts)
-                scores += [0.0] * len(parts)
-                continue
-            phrases = model.phrases(parts)
-            best = phrases.argmin(axis=0)
-            least = np.sort(phrases, axis=0)[:2]
-            for i, p in enumerate(parts):
-                known = len(p) and p.any()
-                langs.append(model.languages[best[i]] if known else UNKNOWN)
-                scores.append(float(least[-1, i] / max(1, least[:, i].sum())) if known and len(least) > 1 else float(bool(known)))
-        kept = [batch.column(i) for i in range(batch.num_columns - 1)]
-        yield pa.RecordBatch.from_arrays([*kept, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                         [*batch.schema.names[:-1], "lang_pred", "score"])
+def predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], list[float]]:
+    """The language and the score of each text."""
+    langs: list[str] = []
+    scores: list[float] = []
+    for lo, hi in slices(texts, SLICE_BYTES):
+        parts = [_parsed(t or "", model.alphabet) for t in texts.slice(lo, hi - lo).to_pylist()]
+        if not model.languages:
+            langs += [UNKNOWN] * len(parts)
+            scores += [0.0] * len(parts)
+            continue
+        phrases = model.phrases(parts)
+        best = phrases.argmin(axis=0)
+        least = np.sort(phrases, axis=0)[:2]
+        for i, p in enumerate(parts):
+            known = bool(len(p) and p.any())
+            langs.append(model.languages[best[i]] if known else UNKNOWN)
+            scores.append(float(least[-1, i] / max(1, least[:, i].sum())) if known and len(least) > 1 else float(known))
+    return langs, scores
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str | Column] = ("doc_id",),
@@ -223,5 +220,22 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     rows = docs.select(*keep)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select(*keep, F.col(text_col).alias("_text")) \
-        .mapInArrow(lambda batches: _predict(batches, shared), f"{fields}, lang_pred string, score double")
+
+    def run(batches):
+        for batch in batches:
+            langs, scores = predict(shared.value, batch.column("_text"))
+            yield batch.drop_columns(["_text"]).append_column("lang_pred", pa.array(langs, pa.string())) \
+                .append_column("score", pa.array(scores, pa.float64()))
+
+    return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(run, f"{fields}, lang_pred string, score double")
+
+
+def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a language, all columns as they are."""
+    shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([lang != UNKNOWN for lang in predict(shared.value, batch.column(column))[0]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,16 +7,32 @@ runs or two systems can be compared without moving texts.
 
 from __future__ import annotations
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oncaudit.llm import byte_pairs, main_text, quality, toxicity
+from oncaudit.llm.contamination import contaminated
 from oncaudit.llm.exact_duplicates import exact_duplicates
 from oncaudit.llm.language import fit as fit_languages
 from oncaudit.llm.language import identify_language
 from oncaudit.llm.near_duplicates import near_duplicates
 from oncaudit.llm.sharding import ROW_BYTES, shard_by_bytes
+from oncaudit.llm.token_files import read_token_files, write_token_files
+from oncaudit.sources.workdir import work_dir
 
 SHARDS = 40
+WORD_TOKENIZER = "word_bpe_49k.json"
+WORD_END_ID = 2
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file from ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +69,45 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     model = fit_languages(docs.filter(~held_out()))
     return identify_language(docs, model, ["doc_id", held_out().alias("held_out")])
+
+
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's ids, written to wavelet-matrix files and read back from them."""
+    path = f"{work_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    write_token_files(table(spark, folder, "documents"), path, tokenizer_file(WORD_TOKENIZER).decode(), WORD_END_ID)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with byte-level BPE and decoded again."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    tokens = byte_pairs.encode(table(spark, folder, "documents"), ranks)
+    return byte_pairs.decode(tokens, ranks).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of three quarters of them."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.fit(docs.filter(~held_out()), labels.filter(~held_out()))
+    return toxicity.score_toxicity(docs, model, ["doc_id", held_out().alias("held_out")])
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages, main_text.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark passages, one row for each passage."""
+    return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learned from the labels of three quarters of them."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = quality.fit(docs.filter(~held_out()), labels.filter(~held_out()))
+    return quality.score_quality(docs, model, ["doc_id", held_out().alias("held_out")])
