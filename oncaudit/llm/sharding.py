@@ -109,5 +109,5 @@ def shard_by_bytes(rows: DataFrame, shards: int, size: Column, group: Column, id
         offsets.append((p["_part"], p["shard"], before.get(p["shard"], 0) - p["first"]))
         before[p["shard"]] = before.get(p["shard"], 0) + p["n"]
     table = rows.sparkSession.createDataFrame(offsets, "_part long, shard int, _offset long")
-    return placed.withColumn("_part", F.shiftright("_row", 33)).join(table, ["_part", "shard"]) \
+    return placed.withColumn("_part", F.shiftright("_row", 33)).join(F.broadcast(table), ["_part", "shard"]) \
         .select(*names, "size", "shard", (F.col("_row") + F.col("_offset")).alias("slot"))

@@ -233,11 +233,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
     id_type = docs.schema[id_col].dataType
-    encoded = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")) \
-        .mapInArrow(lambda b: _encode(b, definition, end_id), f"doc_id {id_type.simpleString()}, ids binary")
     arrow_id = to_arrow_type(id_type)
-    encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids") \
-        .mapInArrow(lambda b: _write_shards(b, arrow_id), _SHARD.format(id_type.simpleString())) \
+    # Texts move, not ids: a range exchange reads its input twice, and encoding is the costly part.
+    docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")) \
+        .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text") \
+        .mapInArrow(lambda b: _write_shards(_encode(b, definition, end_id), arrow_id), _SHARD.format(id_type.simpleString())) \
         .write.option("maxRecordsPerFile", 1).option("compression", "zstd").mode("overwrite").parquet(path)
 
 
@@ -256,4 +256,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     table = spark.createDataFrame(offsets, "part long, _offset long")
     return shards.mapInArrow(lambda b: _read_shards(b, arrow_id),
                              f"part long, doc_id {id_type.simpleString()}, start long, ids binary") \
-        .join(table, "part").select("doc_id", (F.col("start") + F.col("_offset")).alias("start"), "ids")
+        .join(F.broadcast(table), "part").select("doc_id", (F.col("start") + F.col("_offset")).alias("start"), "ids")
