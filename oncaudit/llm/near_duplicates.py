@@ -18,7 +18,11 @@ Jaccard similarity of their sets reaches a threshold.  The join is exact:
   partners of such a pair do, no link is lost.
 * Documents that share a block are first compared with one pivot of the block,
   and only blocks that still hold several components are compared further,
-  across components.  A family of copies so costs one comparison a member.
+  across components.  A family of copies so costs one comparison a member;
+  only members that differ too much from their pivot meet all others, which
+  for the largest blocks happens in tiles of bounded size.
+* A comparison begins with the Hamming distance of two short parity sketches.
+  Only if it allows the pair are the sets themselves fetched and intersected.
 
 Equal sets are one node from the start.  Nulls, empty texts and texts without
 words have no shingles and link with nothing; a text of fewer words than a
@@ -44,8 +48,12 @@ SIMILARITY_PERCENT = 75
 BAND_BITS = 2  # a band's largest size is four times its smallest
 PART_ENTRIES = 1_500_000  # sketch blocks that one task compares at a time
 FLUSH_ENTRIES = 3_000_000  # sketch blocks that a task holds before it sends them on
-SAMPLE_DOCS = 4_000  # documents among which common shingles are looked for
+SAMPLE_DOCS = 8_000  # documents among which common shingles are looked for
 SAMPLE_REPEATS = 4  # in so many of them a shingle counts as common
+PARITY_BITS = 1024
+JOINED_MOST = 64  # nodes of a block that a plain join compares; larger blocks are compared in tiles
+TILE_NODES = 10_000
+WANTED_BITS = 23  # a bitmap of so many address bits tells which sets are fetched
 COMMON_MOST = 400_000  # so many of the commonest are kept; only speed depends on it
 
 _ENTRY = np.dtype([("key", "<u8"), ("node", "<i8")])
@@ -62,14 +70,22 @@ def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]
         yield lo, shingle_sets(*word_hashes(texts.slice(lo, hi - lo)), width)
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """One bit for each of ``PARITY_BITS`` places: whether an odd number of shingles falls there."""
+    place = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=PARITY_BITS) & 1).tobytes()
+
+
 def _describe(batches, width: int):
     for batch in batches:
-        size, node = [], []
+        size, node, bits = [], [], []
         for _, sets in _sets(batch.column(1), width):
             size += [len(s) for s in sets]
             node += [_node(s) if len(s) else None for s in sets]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(node, pa.int64())],
-                                         ["doc_id", "n_shingles", "node"])
+            bits += [parity(s) if len(s) else None for s in sets]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(bits, pa.binary())],
+            ["doc_id", "n_shingles", "node", "parity"])
 
 
 def _all_shingles(batches, width: int):
@@ -101,14 +117,15 @@ def sketch_keys(shingles: np.ndarray, common: np.ndarray, percent: int = SIMILAR
         if len(keys) > most + 1:
             keys = np.partition(keys, most)[:most + 1]
         elif len(keys) <= most:
-            single = mix(shingles ^ np.uint64(0x5851F42D4C957F2D + level))
+            # The common ones last, so that they are joined only where nothing else is left.
+            single = mix(shingles ^ np.uint64(0x5851F42D4C957F2D + level)) >> np.uint64(1) | common.astype(np.uint64) << np.uint64(63)
             out.append(np.partition(single, most)[:most + 1] if n > most + 1 else single)
         out.append(keys)
     return np.concatenate(out)
 
 
 def _packed(entries: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Blocks of entries by the part that compares them.
+    """Blocks of entries by the part that compares them: half of each key, by node.
 
     A key met more than once in these entries is known to match; its entries
     are spread over all parts, and one of them also goes where its key belongs.
@@ -120,14 +137,18 @@ def _packed(entries: np.ndarray, parts: int) -> pa.RecordBatch:
     rows = []
     for known, own, at in ((False, entries[first], key[first]), (True, entries[again], entries["node"][again].view(np.uint64))):
         part = (at % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
+        order = np.lexsort((own["node"], part))
         cut = np.searchsorted(part[order], np.arange(parts + 1))
         own = own[order]
-        rows += [(p, known, own["key"][a:b].tobytes() + own["node"][a:b].tobytes())
-                 for p, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
-    part, known, data = zip(*rows)
-    return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(known), pa.array(data, pa.binary())],
-                                      ["part", "known", "entries"])
+        for p, (a, b) in enumerate(zip(cut[:-1], cut[1:])):
+            if b > a:
+                node = own["node"][a:b]
+                start = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])))
+                keys = own["key"][a:b] if known else (own["key"][a:b] >> np.uint64(32)).astype(np.uint32)
+                rows.append((p, known, keys.tobytes(), node[start].tobytes(), np.diff(np.append(start, b - a)).astype(np.uint32).tobytes()))
+    part, known, *data = zip(*rows)
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(known), *(pa.array(d, pa.binary()) for d in data)],
+                                      ["part", "known", "keys", "nodes", "counts"])
 
 
 def _sketches(batches, width: int, percent: int, parts: int, common: np.ndarray):
@@ -153,29 +174,81 @@ def _sketches(batches, width: int, percent: int, parts: int, common: np.ndarray)
         yield _packed(np.concatenate(held), parts)
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """The entries of one part whose key more than one node has."""
-    new, known = [], []
-    for is_known, data in zip(table.column("known").to_pylist(), table.column("entries")):
-        raw = np.frombuffer(data.as_buffer(), np.uint64).reshape(2, -1)
-        (known if is_known else new).append(raw)
-    out = np.concatenate(known, axis=1) if known else np.zeros((2, 0), np.uint64)
-    if new:
-        key, node = np.concatenate(new, axis=1)
-        order = np.argsort(key)
-        key, node = key[order], node[order]
-        same = key[1:] == key[:-1]
-        keep = np.concatenate((same, [False])) | np.concatenate(([False], same))
-        out = np.concatenate((out, [key[keep], node[keep]]), axis=1)
-    return pa.table({"key": out[0].view(np.int64), "node": out[1].view(np.int64)})
-
-
-def _set_rows(batches, width: int):
+def _shared(table: pa.Table, parts: int) -> pa.Table:
+    """The entries of one part whose key more than one node has.
+
+    Within a part half a key is enough: the few that agree by chance are told apart later.
+    """
+    part = int(table.column("part")[0].as_py())
+    keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    new_keys, new_nodes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for known, key, node, count in zip(*(table.column(c).to_pylist() for c in ("known", "keys", "nodes", "counts"))):
+        own = np.repeat(np.frombuffer(node, np.int64), np.frombuffer(count, np.uint32))
+        (nodes if known else new_nodes).append(own)
+        if known:
+            full = np.frombuffer(key, np.uint64)
+            keys.append(full % np.uint64(parts) << np.uint64(32) | full >> np.uint64(32))
+        else:
+            new_keys.append(np.frombuffer(key, np.uint32))
+    key, node = np.concatenate(new_keys), np.concatenate(new_nodes)
+    order = np.argsort(key)
+    key, node = key[order], node[order]
+    same = key[1:] == key[:-1]
+    keep = np.concatenate((same, [False])) | np.concatenate(([False], same)) if len(key) else np.zeros(0, bool)
+    keys.append(key[keep].astype(np.uint64) | np.uint64(part << 32))
+    nodes.append(node[keep])
+    return pa.table({"key": np.concatenate(keys).view(np.int64), "node": np.concatenate(nodes)})
+
+
+def _wanted_sets(batches, width: int, wanted: np.ndarray):
+    """Sets whose node is in the bitmap (and a few that only share a bit with one)."""
     for batch in batches:
+        nodes, found = [], []
         for _, sets in _sets(batch.column(0), width):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+            for s in sets:
+                if len(s):
+                    node = _node(s)
+                    place = (node & ((1 << 64) - 1)) >> (64 - WANTED_BITS)
+                    if int(wanted[place >> 6]) >> (place & 63) & 1:
+                        nodes.append(node)
+                        found.append(s.tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(found, pa.binary())], ["node", "shingles"])
+
+
+def _bitmap(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size of the nodes, put together by Spark."""
+    place = F.shiftrightunsigned("node", 64 - WANTED_BITS)
+    rows = nodes.groupBy(F.shiftright(place, 6).alias("word")) \
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")).toArrow()
+    out = np.zeros(1 << (WANTED_BITS - 6), np.uint64)
+    out[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def _near(batches, percent: int):
+    """Pairs whose parity sketches differ no more than sets at the threshold can."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), PARITY_BITS // 64)
+                for c in ("pa", "pb"))
+        total = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
+        apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= total * (100 - percent)))
+
+
+def _across(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs of different components in one tile whose parity sketches allow a link."""
+    node, component, n = (table.column(c).to_numpy() for c in ("node", "component", "n"))
+    bits = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(len(node), -1)
+    names, own = np.unique(component, return_inverse=True)
+    # Every pair has an end outside the largest component.
+    outside = np.flatnonzero(own != np.bincount(own).argmax())
+    found = [np.zeros((2, 0), np.int64)]
+    for i in outside.tolist():
+        apart = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero((own != own[i]) & (apart * (100 + percent) <= (n + n[i]) * (100 - percent)))
+        found.append(np.sort(np.stack((node[near], np.full(len(near), node[i]))), axis=0))
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"a": a, "b": b})
 
 
 def _similar(batches, percent: int):
@@ -213,50 +286,67 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     known = docs.mapInArrow(partial(_describe, width=width),
-                            f"doc_id {id_type}, n_shingles long, node long").checkpoint(eager=True)
+                            f"doc_id {id_type}, n_shingles long, node long, parity binary").checkpoint(eager=True)
     rows, total = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     texts = docs.select("text")
     parts = 1 + total // (2 * PART_ENTRIES)
     found = texts.mapInArrow(
         partial(_sketches, width=width, percent=percent, parts=parts,
                 common=_common_shingles(texts, rows, width)),
-        "part long, known boolean, entries binary") \
-        .groupBy("part").applyInArrow(_shared, "key long, node long").distinct()
+        "part long, known boolean, keys binary, nodes binary, counts binary") \
+        .groupBy("part").applyInArrow(lambda t: _shared(t, parts), "key long, node long").distinct()
     matches = found.checkpoint(eager=True)
 
-    # Compare every node of a block with the block's first node.
-    pivots = matches.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("_last")).filter("a <> _last")
-    pairs = matches.join(pivots, "key").filter("a <> node").select("a", F.col("node").alias("b")).distinct()
+    # Compare every node of a block with the node that shares most: of edited copies, the original.
+    shares = matches.groupBy("node").agg(F.count(F.lit(1)).alias("_shares"))
+    pivots = matches.join(shares, "node").groupBy("key").agg(F.max(F.struct("_shares", "node")).alias("_top")) \
+        .select("key", F.col("_top.node").alias("a"))
+    pairs = matches.join(pivots, "key").filter("a <> node").select("a", F.col("node").alias("b")).distinct().checkpoint(eager=True)
     sizes = known.filter("node IS NOT NULL").groupBy("node") \
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
-    wanted = matches.select("node").distinct().join(sizes, "node").select("first_id").distinct()
-    sets = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text") \
-        .mapInArrow(partial(_set_rows, width=width), "node long, shingles binary") \
-        .filter("node IS NOT NULL").dropDuplicates(["node"]).checkpoint(eager=True)
+    sketches = matches.select("node").distinct() \
+        .join(known.select("node", F.col("n_shingles").alias("n"), "parity"), "node").dropDuplicates(["node"]).checkpoint(eager=True)
 
     def linked(candidates: DataFrame) -> DataFrame:
-        with_sets = candidates.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a") \
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-        low, high = F.least(F.length("left"), F.length("right")), F.greatest(F.length("left"), F.length("right"))
-        return with_sets.filter(100 * low >= percent * high).select("a", "b", "left", "right") \
-            .mapInArrow(partial(_similar, percent=percent), "a long, b long")
+        """The pairs whose sets reach the threshold."""
+        sides = [sketches.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("parity").alias(f"p{c}")) for c in "ab"]
+        near = candidates.join(sides[0], "a").join(sides[1], "b") \
+            .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)") \
+            .mapInArrow(partial(_near, percent=percent), "a long, b long").checkpoint(eager=True)
+        nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = texts.mapInArrow(partial(_wanted_sets, width=width, wanted=_bitmap(nodes)), "node long, shingles binary") \
+            .join(nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint(eager=True)
+        return near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a") \
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b") \
+            .select("a", "b", "left", "right").mapInArrow(partial(_similar, percent=percent), "a long, b long")
 
     links = linked(pairs).checkpoint(eager=True)
     labels = link_components(links)
 
     # What is not yet connected within a block is compared across its components.
     placed = matches.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")) \
-        .filter("_lo <> _hi").select("key")
-    open_ = placed.join(mixed, "key").join(sizes.select("node", "n"), "node").checkpoint(eager=True)
-    left = open_.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"))
-    right = open_.select("key", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"))
-    across = left.join(right, "key").filter("ca < cb") \
+    mixed = placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"), F.count(F.lit(1)).alias("size")) \
+        .filter("_lo <> _hi").select("key", "size")
+    open_ = placed.join(mixed, "key").join(sketches.select("node", "n"), "node").checkpoint(eager=True)
+    small = open_.filter(F.col("size") <= JOINED_MOST)
+    left = small.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"))
+    right = small.select("key", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"))
+    joined = left.join(right, "key").filter("ca < cb") \
         .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct() \
-        .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = linked(across).checkpoint(eager=True)
-    if not more.isEmpty():
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    # Each node of a large block goes into every tile of its row and column.
+    tiles = F.ceil(F.col("size") / TILE_NODES).cast("int")
+    row = F.pmod(F.hash("node"), tiles)
+    tiled = open_.filter(F.col("size") > JOINED_MOST).withColumn("i", row) \
+        .withColumn("j", F.explode(F.sequence(F.lit(0), tiles - 1))) \
+        .select("key", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "node", "component", "n") \
+        .join(sketches.select("node", "parity"), "node") \
+        .groupBy("key", "i", "j").applyInArrow(lambda t: _across(t, percent), "a long, b long")
+    across = joined.unionByName(tiled).distinct() \
+        .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti") \
+        .checkpoint(eager=True)
+    more = None if across.isEmpty() else linked(across).checkpoint(eager=True)
+    if more is not None and not more.isEmpty():
         labels = link_components(links.unionByName(more))
 
     groups = sizes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "first_id")
