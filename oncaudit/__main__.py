@@ -35,10 +35,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.source:
         p.error("give a job from --list and --source")
     from oncaudit.session import get_session
+    from oncaudit.sources.sinks import report_sink
     spark = get_session(args.master)
     df = getattr(jobs, args.job)(spark, args.source)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        report_sink(df, args.out)
     else:
         df.show(20, truncate=False)
     return 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Integer text: optional sign and decimal digits, spaces around allowed.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -105,3 +105,10 @@ def zero_or_null(c: ColumnOrName) -> Column:
 def is_true(c: ColumnOrName) -> Column:
     """0/1 form of a condition: unknown (NULL) counts as false."""
     return F.when(_col(c), F.lit(1)).otherwise(F.lit(0))
+
+
+def elapsed_seconds(later: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """Seconds between two timestamps without zone, fractions included, in any session time zone."""
+    gap = _col(later) - _col(earlier)
+    parts = zip(("DAY", "HOUR", "MINUTE", "SECOND"), (86400, 3600, 60, 1))
+    return reduce(add, [F.extract(F.lit(unit), gap).cast("decimal(20,6)") * seconds for unit, seconds in parts])

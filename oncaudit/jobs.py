@@ -169,7 +169,7 @@ def _stream_job(fn, name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         from oncaudit.streaming.common import stream_path
         path = job_dir(spark, name, source_dir)
-        return fn(spark, _src(spark, source_dir), stream_path(source_dir, None), path)
+        return fn(spark, _src(spark, source_dir), stream_path(spark, source_dir, None), path)
     job.__name__ = name
     job.__doc__ = fn.__doc__
     return job
@@ -201,7 +201,7 @@ def streaming_answer_quarantine(spark: SparkSession, source_dir: str) -> DataFra
     s = _streaming()
     path = job_dir(spark, "streaming_answer_quarantine", source_dir)
     from oncaudit.streaming.common import stream_path
-    return s.answer_quarantine_stream(spark, _src(spark, source_dir), stream_path(source_dir, None), path)
+    return s.answer_quarantine_stream(spark, _src(spark, source_dir), stream_path(spark, source_dir, None), path)
 
 
 def visit_screening_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,57 +1,31 @@
 """Splitting each entity's time line into fixed-length episodes.
 
-An episode starts at an entity's first day and covers ``length`` days
-after it; the first day beyond it starts the next episode.  The rule is a
-sequential scan, but it only needs each entity's distinct days, never its
-rows: those are bounded by the calendar span of the data (a few thousand
-even for decades), whatever the number of events per day.  The distinct
-(entity, day) pairs are clustered by entity and sorted by day, and one
-pandas function per partition scans them in order; the events are then
-labelled by an equality join on (entity, day).
+An episode starts at an entity's first day and covers ``length`` days after it;
+the first day beyond it starts the next episode.  The rule only needs each
+entity's distinct days, which the calendar span of the data bounds (a few
+thousand even for decades), whatever the number of events.  They are gathered
+per entity and folded into the days on which episodes start; the events are
+then labelled by a join on the entity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _scanner(length: int):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_entity, start, number = None, None, 0
-        for pdf in batches:
-            entities = pdf["entity"].to_numpy()
-            days = pdf["day"].to_numpy(dtype="datetime64[D]").astype(np.int64)
-            starts = np.empty(len(pdf), dtype=np.int64)
-            numbers = np.empty(len(pdf), dtype=np.int32)
-            for i in range(len(pdf)):
-                e, d = entities[i], days[i]
-                if e != last_entity:
-                    last_entity, start, number = e, d, 1
-                elif d - start > length:
-                    start, number = d, number + 1
-                starts[i] = start
-                numbers[i] = number
-            yield pd.DataFrame({"entity": entities, "day": pdf["day"],
-                                "episode_no": numbers,
-                                "episode_start": starts.astype("datetime64[D]")})
-    return scan
-
-
 def episodes(events: DataFrame, entity: str, ts: str, length: int) -> DataFrame:
     """Add ``episode_no`` (from 1) and ``episode_start`` (date) to each event.
 
     Events with a NULL entity or time are dropped.
     """
-    ev = events.filter(F.col(entity).isNotNull() & F.col(ts).isNotNull()) \
-        .withColumn("_day", F.to_date(F.col(ts)))
-    days = ev.select(F.col(entity).alias("entity"), F.col("_day").alias("day")).distinct() \
-        .repartition("entity").sortWithinPartitions("entity", "day")
-    schema = f"entity {dict(ev.dtypes)[entity]}, day date, episode_no int, episode_start date"
-    labelled = days.mapInPandas(_scanner(length), schema)
-    labelled = labelled.withColumnRenamed("entity", entity).withColumnRenamed("day", "_day")
-    return ev.join(labelled, [entity, "_day"]).drop("_day")
+    ev = events.filter(F.col(entity).isNotNull() & F.col(ts).isNotNull())
+    days = ev.select(entity, F.to_date(ts).alias("_day")).distinct() \
+        .groupBy(entity).agg(F.sort_array(F.collect_list("_day")).alias("_days"))
+    starts = F.aggregate("_days", F.array().cast("array<date>"), lambda found, day: F.when(
+        (F.size(found) == 0) | (F.datediff(day, F.try_element_at(found, F.lit(-1))) > length),
+        F.concat(found, F.array(day))).otherwise(found))
+    started = days.select(entity, starts.alias("_starts"))
+    number = F.size(F.filter("_starts", lambda s: s <= F.to_date(F.col(ts)))).alias("episode_no")
+    return ev.join(started, entity).select("*", number) \
+        .withColumn("episode_start", F.element_at("_starts", F.col("episode_no"))).drop("_starts")

@@ -7,34 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that joins broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcasting only after checking it has at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops reading after ``max_rows + 1``
-    rows).  A larger table is returned unmarked, so the planner falls back
-    to a shuffle join for it.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def broadcast_all_if_bounded(dfs: Sequence[DataFrame],
-                            max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """:func:`broadcast_if_bounded` for several tables, checked in one job."""
-    if not dfs:
-        return []
-    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("_t")) for i, df in enumerate(dfs)]
-    union = probes[0]
-    for p in probes[1:]:
-        union = union.unionAll(p)
-    counts = {r["_t"]: r["n"] for r in union.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
-
-
 def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows whose keys are all non-NULL, and the rest.
 

@@ -38,7 +38,7 @@ from oncaudit.operators.eav import (
     CHART, NAMED, all_answers, document_links, list_answers, text_answers,
 )
 from oncaudit.operators.firsts import first_per_group
-from oncaudit.operators.joins import broadcast_all_if_bounded, left_join_chain
+from oncaudit.operators.joins import left_join_chain
 from oncaudit.operators.pivot import pivot_any
 from oncaudit.operators.windows import day_window_sums
 from oncaudit.sources.tables import Sources
@@ -131,17 +131,15 @@ class Audit:
 
         Inner joins to the location, its display names and the service drop
         visits lacking any of them; a location with two display rows repeats
-        its visits.  The lookups are broadcast after a size check.
+        its visits.  Spark broadcasts the lookups where they are small.
         """
         cfg = self.cfg
         v = self.src.visits.filter(
             location_filter(cfg) & period_filter("admit_ts", cfg.start, cfg.end)
             & type_status_filter(cfg))
-        locs, disp, svc = broadcast_all_if_bounded([
-            self.src.locations.select("location_id", "location_name"),
-            self.src.location_displays.select("location_id", "display_name"),
-            self.services.select("service_id", "service", "service_subgroup", "specialty")])
-        j = v.join(locs, "location_id").join(disp, "location_id").join(svc, "service_id")
+        j = v.join(self.src.locations.select("location_id", "location_name"), "location_id") \
+            .join(self.src.location_displays.select("location_id", "display_name"), "location_id") \
+            .join(self.services.select("service_id", "service", "service_subgroup", "specialty"), "service_id")
         out = j.select(
             "mrn", "visit_number", F.to_date("admit_ts").alias("admit_date"),
             F.col("patient_name").alias("patient"), F.col("display_name").alias("clinic"),
@@ -531,17 +529,16 @@ def report_columns(cfg: AuditConfig = DEFAULT_CONFIG) -> list[str]:
 REPORT_COLUMNS = report_columns()
 
 
-def screening_audit_report(sources: Sources, start: dt.date | None = None,
-                           end: dt.date | None = None,
+def screening_audit_report(sources: Sources, start: dt.date | None, end: dt.date | None,
                            cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The audit report for the period ``start`` to ``end`` (both dates included).
 
-    A missing date means the configured one.  This is the one call a user
-    needs: it returns the report as a lazy DataFrame.
+    With a missing date no visit lies in the period, so the report is empty.
+    This is the one call a user needs: it returns a lazy DataFrame.
     """
-    if start is not None or end is not None:
-        cfg = cfg.with_period(start or cfg.start, end or cfg.end)
-    return Audit(sources, cfg).report
+    if start is None or end is None:
+        return Audit(sources, cfg, shared=False).report.limit(0)
+    return Audit(sources, cfg.with_period(start, end)).report
 
 
 def attach_first_screen(audit: Audit) -> DataFrame:

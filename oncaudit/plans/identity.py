@@ -38,7 +38,6 @@ def patient_identity_components(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG)
 def screening_episodes(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each client's eligible visits split into lookback-length screening episodes."""
     v = src.visits.filter(location_filter(cfg) & type_status_filter(cfg)) \
-        .join(src.locations.select("location_id").distinct(), "location_id", "left_semi") \
         .select("client_id", "visit_id", "admit_ts")
     out = episodes(v, "client_id", "admit_ts", cfg.lookback_days)
     return out.select("client_id", "visit_id", "admit_ts", "episode_no", "episode_start")

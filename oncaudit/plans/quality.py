@@ -44,16 +44,13 @@ def answer_client_mismatch(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> D
 
 
 def integrity_offenders(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every offending source row: check name, source table, the row as JSON and
-    how many stored rows it stands for (its extra copies, for repeated rows)."""
+    """Every offending source row: check name, source table and the row as JSON."""
     v, d, lk, lv, obs = (src.visits, src.clinical_documents, src.observation_links,
                          src.list_values, src.observations)
 
-    def rows(df: DataFrame, check: str, table: str, n=None) -> DataFrame:
-        cols = [c for c in df.columns if c != "_n"]
+    def rows(df: DataFrame, check: str, table: str) -> DataFrame:
         return df.select(F.lit(check).alias("check_name"), F.lit(table).alias("source_table"),
-                         F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"),
-                         (F.lit(1).cast("long") if n is None else n).alias("n_rows"))
+                         F.to_json(F.struct(*df.columns)).alias("row"))
 
     vk = v.select(F.col("visit_id").alias("_vid"), F.col("client_id").alias("_vclient"))
     doc_visit_missing = d.join(vk, d.visit_id == vk._vid, "left_anti")
@@ -70,10 +67,9 @@ def integrity_offenders(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> Data
     ok = obs.select(F.col("observation_id").alias("_oid"))
     text_observation_missing = text_links.join(
         ok, text_links.observation_id == ok._oid, "left_anti")
-    # A repeated row is recorded once with its number of extra copies, so a row
-    # stored millions of times costs one output row, not millions in one task.
+    # Every copy of a row beyond its first.
     value_repeated = row_copies(lv, lv.columns, min_copies=2) \
-        .withColumn("_n", F.col("copies") - 1).drop("copies")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(2).cast("long"), F.col("copies")))).select(*lv.columns)
     visit_number_null = v.filter(F.col("visit_number").isNull())
     visit_status_null = v.filter(F.col("visit_status").isNull())
     eligible = v.filter(location_filter(cfg) & type_status_filter(cfg)
@@ -88,7 +84,7 @@ def integrity_offenders(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> Data
         rows(value_link_missing, "value_link_missing", "list_values"),
         rows(value_client_differs, "value_client_differs", "list_values"),
         rows(text_observation_missing, "text_observation_missing", "observation_links"),
-        rows(value_repeated, "value_repeated", "list_values", F.col("_n")),
+        rows(value_repeated, "value_repeated", "list_values"),
         rows(visit_number_null, "visit_number_null", "visits"),
         rows(visit_status_null, "visit_status_null", "visits"),
         rows(eligible_without_display, "eligible_without_display", "visits"),
@@ -105,6 +101,9 @@ CHECK_NAMES = ("doc_visit_missing", "doc_client_differs", "link_document_missing
                "eligible_without_display")
 
 
+QUARANTINE_SCHEMA = "source_table string, row string, check_name string"
+
+
 def source_integrity_check(src: Sources, quarantine_path: str,
                            cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write offending rows to ``quarantine_path`` and count them per check.
@@ -116,8 +115,8 @@ def source_integrity_check(src: Sources, quarantine_path: str,
     spark = src.visits.sparkSession
     integrity_offenders(src, cfg).write.mode("overwrite").partitionBy("check_name") \
         .parquet(quarantine_path)
-    written = spark.read.parquet(quarantine_path)
-    counts = written.groupBy("check_name").agg(F.sum("n_rows").alias("n"))
+    written = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    counts = written.groupBy("check_name").agg(F.count(F.lit(1)).alias("n"))
     names = spark.createDataFrame([(c,) for c in CHECK_NAMES], "check_name string")
     return names.join(F.broadcast(counts), "check_name", "left").select(
         "check_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))

@@ -20,7 +20,6 @@ from oncaudit.functions.text import (
 from oncaudit.operators.dedup import distinct_rows, group_count
 from oncaudit.operators.eav import CHART, NAMED, document_links, list_answers, text_answers
 from oncaudit.operators.firsts import first_per_group
-from oncaudit.operators.joins import broadcast_if_bounded
 from oncaudit.operators.pivot import pivot_count
 from oncaudit.operators.ranking import with_positions
 from oncaudit.operators.windows import range_pairs
@@ -145,11 +144,9 @@ def patients_by_score_count(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) ->
 
 def join_inner_dimensions(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Visits with their location, display names and service; unmatched visits drop."""
-    locs = broadcast_if_bounded(src.locations)
-    disp = broadcast_if_bounded(src.location_displays)
-    svc = broadcast_if_bounded(src.services)
     j = src.visits.select("visit_id", "location_id", "service_id") \
-        .join(locs, "location_id").join(disp, "location_id").join(svc, "service_id")
+        .join(src.locations, "location_id").join(src.location_displays, "location_id") \
+        .join(src.services, "service_id")
     return j.select("visit_id", "location_id", "location_name", "display_name",
                     "service_id", "group_code", "subgroup_code")
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from oncaudit.sources.workdir import exists
 from oncaudit.sources.schemas import SCHEMAS, TABLES
 
 
@@ -52,16 +53,16 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
-def table_path(base: str, table: str) -> str:
+def table_path(spark: SparkSession, base: str, table: str) -> str:
     """Location of ``table`` under ``base``: ``<table>.parquet`` or ``<table>``."""
     cand = os.path.join(base, f"{table}.parquet")
-    if "://" in base or os.path.exists(cand):
+    if exists(spark, cand):
         return cand
     return os.path.join(base, table)
 
 
 def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
-    return conform(spark.read.parquet(table_path(base, table)), table)
+    return conform(spark.read.parquet(table_path(spark, base, table)), table)
 
 
 class Sources:

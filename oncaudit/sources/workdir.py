@@ -8,7 +8,6 @@ setting gets a private temporary folder, created for it here.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,7 +34,7 @@ def work_dir(spark: SparkSession) -> str:
 
 # Version of the layout of job state (stream checkpoints, upsert versions).
 # A new layout gets new folders, so a job never resumes from state it cannot read.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def job_dir(spark: SparkSession, job: str, *key: object) -> str:
@@ -45,20 +44,16 @@ def job_dir(spark: SparkSession, job: str, *key: object) -> str:
     return f"{base.rstrip('/')}/oncaudit/{job}/{digest}"
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[5:]
-    if "://" in path:
-        return None
-    return path
+def _status(spark: SparkSession, path: str, test: str) -> bool:
+    """Ask the file system that Spark resolves ``path`` to, also for paths without a scheme."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and (test == "exists" or fs.getFileStatus(hpath).isFile())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return _status(spark, path, "exists")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path, "file")

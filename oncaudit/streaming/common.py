@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from oncaudit.sources.schemas import SCHEMAS
 from oncaudit.sources.tables import table_path
-from oncaudit.sources.workdir import exists, local_path
+from oncaudit.sources.workdir import exists, is_file
 
 
 def list_values_stream(spark: SparkSession, path: str,
@@ -29,8 +29,7 @@ def list_values_stream(spark: SparkSession, path: str,
     r = spark.readStream.schema(SCHEMAS["list_values"])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lp = local_path(path)
-    if lp is not None and os.path.isfile(lp):
+    if is_file(spark, path):
         # The file source lists folders or glob patterns; a pattern matching
         # only this file's name streams a single-file table.
         head, name = os.path.split(path)
@@ -38,8 +37,8 @@ def list_values_stream(spark: SparkSession, path: str,
     return r.parquet(path)
 
 
-def stream_path(source_dir: str, stream_dir: str | None) -> str:
-    return stream_dir or table_path(source_dir, "list_values")
+def stream_path(spark: SparkSession, source_dir: str, stream_dir: str | None) -> str:
+    return stream_dir or table_path(spark, source_dir, "list_values")
 
 
 def static_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -1,8 +1,12 @@
 """A one-row-per-visit screening status table, merged as documentation arrives.
 
-Clinical documents and list answers arrive over time (replayed here in
-``created_ts`` order, NULL times last).  After each arrival batch the job
-finds every visit whose status may change and recomputes only those:
+Clinical documents and list answers arrive over time.  Every run finds the
+rows that no earlier run has applied, whatever their time, by a digest of the
+row and its number of copies, and takes them in batches in ``created_ts`` order
+(NULL times last).  After each batch the job finds every visit whose status may
+change and recomputes only those:
+
+* visits that are new to the table;
 
 * visits that received a document or an answer (touched visits);
 * every cohort visit of a patient (mrn) touched directly or through the
@@ -15,8 +19,9 @@ The recomputation runs the ordinary audit over the visits that can
 influence those targets (their visit numbers' rows, their patients' rows
 and their clients' history), and the new rows replace the old ones by
 ``visit_id`` (update or insert).  Every batch writes a new version of the
-table and then a commit marker; a restarted job continues after the last
-committed batch, so no batch is applied twice or lost.
+table with the digests applied so far, and then a commit marker; a restarted
+job continues after the last committed batch, so no batch is applied twice or
+lost.
 """
 
 from __future__ import annotations
@@ -47,42 +52,28 @@ def visit_status(audit: Audit) -> DataFrame:
                                                "completed", "n_rows")
 
 
-def yearly_bounds(src: Sources) -> list[dt.datetime]:
-    """1 January of every year from the earliest to one past the latest arrival time."""
-    times = src.clinical_documents.select(F.col("created_ts").alias("t")).unionByName(
-        src.list_values.select(F.col("created_ts").alias("t")))
-    lo, hi = times.agg(F.min("t"), F.max("t")).first()
-    if lo is None:
-        return []
-    return [dt.datetime(y, 1, 1) for y in range(lo.year + 1, hi.year + 1)]
-
-
-def _slice(col: str, k: int, bounds: list[dt.datetime]) -> Column:
-    """Rows of arrival batch ``k`` (1-based); the last batch holds NULL times."""
-    c = F.col(col)
-    n = len(bounds) + 1
-    if k <= n - 1:
-        cond = c < F.lit(bounds[k - 1]) if k == 1 else (c >= F.lit(bounds[k - 2])) & (c < F.lit(bounds[k - 1]))
-        if k == 1 and not bounds:
-            cond = c.isNotNull()
-        return cond
-    if k == n:
-        last = c >= F.lit(bounds[-1]) if bounds else c.isNotNull()
-        return last
-    return c.isNull()
-
-
-def _upto(col: str, k: int, bounds: list[dt.datetime]) -> Column:
-    """Rows arrived in batches 1..k."""
-    c = F.col(col)
-    n = len(bounds) + 1
-    if k == 0:
-        return F.lit(False)
-    if k <= n - 1:
-        return c < F.lit(bounds[k - 1])
-    if k == n:
-        return c.isNotNull()
-    return F.lit(True)
+ARRIVING = ("clinical_documents", "list_values")
+APPLIED_SCHEMA = "source string, digest bigint, copies bigint"
+
+
+def _digests(src: Sources) -> DataFrame:
+    """Every different row of the arriving tables, with its number of copies and arrival time."""
+    parts = [src[t].select(F.lit(t).alias("source"), F.xxhash64(*src[t].columns).alias("digest"), "created_ts")
+             for t in ARRIVING]
+    return parts[0].unionByName(parts[1]).groupBy("source", "digest") \
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("created_ts").alias("created_ts"))
+
+
+def yearly_bounds(pending: DataFrame) -> list[dt.datetime]:
+    """1 January of every year between the earliest and the latest of the waiting rows."""
+    lo, hi = pending.agg(F.min("created_ts"), F.max("created_ts")).first()
+    return [] if lo is None else [dt.datetime(y, 1, 1) for y in range(lo.year + 1, hi.year + 1)]
+
+
+def _batch(bounds: list[dt.datetime]) -> Column:
+    """Number of the batch that a waiting row belongs to: by time, NULL times last."""
+    number = sum((F.when(F.col("created_ts") >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+    return F.when(F.col("created_ts").isNull(), len(bounds) + 1).otherwise(number)
 
 
 def _ids(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
@@ -90,12 +81,14 @@ def _ids(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
 
 
 def affected_sources(src: Sources, cohort: DataFrame, docs_new: DataFrame,
-                     values_new: DataFrame, docs_all: DataFrame) -> tuple[DataFrame, DataFrame]:
+                     values_new: DataFrame, docs_all: DataFrame,
+                     known: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Target visit ids whose status may change, and the visits needed to recompute them."""
     links = src.observation_links.select("link_id", "document_id")
     via_values = values_new.select("link_id").distinct().join(links, "link_id") \
         .join(docs_all.select("document_id", "visit_id"), "document_id")
-    touched = _ids(docs_new, "visit_id").unionByName(_ids(via_values, "visit_id")).distinct()
+    unknown = cohort.select("visit_id").join(known, "visit_id", "left_anti")
+    touched = _ids(docs_new, "visit_id").unionByName(_ids(via_values, "visit_id")).unionByName(unknown).distinct()
     clients = src.visits.join(touched, "visit_id", "left_semi").select("client_id") \
         .unionByName(docs_new.select("client_id")).distinct()
     rows = cohort.select("visit_id", "visit_number", "mrn", "client_id")
@@ -118,36 +111,46 @@ def affected_sources(src: Sources, cohort: DataFrame, docs_new: DataFrame,
 def upsert_visit_status(spark: SparkSession, src: Sources, job_path: str,
                         cfg: AuditConfig = DEFAULT_CONFIG,
                         bounds: list[dt.datetime] | None = None) -> DataFrame:
-    """Replay arrivals batch by batch into the status table; return its last version."""
-    bounds = yearly_bounds(src) if bounds is None else sorted(bounds)
-    n_batches = len(bounds) + 2  # time slices, the last open slice, then NULL times
-    cohort = Audit(src, cfg).cohort
-
-    def committed(k: int) -> bool:
-        return exists(spark, f"{job_path}/commits/{k}/_SUCCESS")
-
-    def version(k: int) -> str:
-        return f"{job_path}/status/v={k}"
-
+    """Merge all rows that have arrived since the last run; return the table's last version."""
     last = -1
-    while committed(last + 1):
+    while exists(spark, f"{job_path}/commits/{last + 1}/_SUCCESS"):
         last += 1
-    for k in range(last + 1, n_batches + 1):
-        docs_all = src.clinical_documents.filter(_upto("created_ts", k, bounds))
-        vals_all = src.list_values.filter(_upto("created_ts", k, bounds))
-        if k == 0:
-            status = visit_status(Audit(src.replace(clinical_documents=docs_all,
-                                                    list_values=vals_all), cfg))
+
+    def saved(what: str, version: int, schema: str) -> DataFrame:
+        if version < 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{job_path}/{what}/v={version}")
+
+    rows = _digests(src)
+    applied = saved("applied", last, APPLIED_SCHEMA).withColumnRenamed("copies", "_copies")
+    pending = rows.join(applied, ["source", "digest"], "left") \
+        .filter(F.col("_copies").isNull() | (F.col("_copies") != F.col("copies"))).drop("_copies").checkpoint(eager=True)
+    bounds = yearly_bounds(pending) if bounds is None else sorted(bounds)
+    pending = pending.withColumn("_batch", _batch(bounds))
+    batches = sorted(r[0] for r in pending.select("_batch").distinct().collect())
+    cohort = Audit(src, cfg).cohort
+    if not batches and not cohort.join(saved("status", last, STATUS_SCHEMA), "visit_id", "left_anti").isEmpty():
+        batches = [0]  # only visits are new
+    for k in batches:
+        arrived, new = {}, {}
+        for t in ARRIVING:
+            waits = pending.filter(F.col("source") == t).select("digest", "_batch")
+            marked = src[t].withColumn("digest", F.xxhash64(*src[t].columns)).join(waits, "digest", "left")
+            arrived[t] = marked.filter(F.coalesce("_batch", F.lit(-1)) <= k).select(*src[t].columns)
+            new[t] = marked.filter(F.col("_batch") == k).select(*src[t].columns)
+        if last < 0:
+            status = visit_status(Audit(src.replace(**arrived), cfg))
         else:
-            docs_new = src.clinical_documents.filter(_slice("created_ts", k, bounds))
-            vals_new = src.list_values.filter(_slice("created_ts", k, bounds))
-            target_ids, needed = affected_sources(src, cohort, docs_new, vals_new, docs_all)
+            old = saved("status", last, STATUS_SCHEMA)
+            target_ids, needed = affected_sources(src, cohort, new["clinical_documents"], new["list_values"],
+                                                  arrived["clinical_documents"], old.select("visit_id"))
             target_ids = target_ids.checkpoint(eager=True)
-            part = src.replace(visits=needed, clinical_documents=docs_all, list_values=vals_all)
-            fresh = visit_status(Audit(part, cfg)).join(target_ids, "visit_id", "left_semi")
-            old = spark.read.schema(STATUS_SCHEMA).parquet(version(k - 1))
+            fresh = visit_status(Audit(src.replace(visits=needed, **arrived), cfg)).join(target_ids, "visit_id", "left_semi")
             status = old.join(target_ids, "visit_id", "left_anti").unionByName(fresh)
-        status.write.mode("overwrite").parquet(version(k))
-        spark.createDataFrame([(k,)], "batch int").write.mode("overwrite") \
-            .parquet(f"{job_path}/commits/{k}")
-    return spark.read.schema(STATUS_SCHEMA).parquet(version(n_batches))
+        done = pending.filter(F.col("_batch") <= k).select("source", "digest", "copies")
+        before = saved("applied", last, APPLIED_SCHEMA).join(done, ["source", "digest"], "left_anti")
+        last += 1
+        status.write.mode("overwrite").parquet(f"{job_path}/status/v={last}")
+        before.unionByName(done).write.mode("overwrite").parquet(f"{job_path}/applied/v={last}")
+        spark.createDataFrame([(last,)], "batch int").write.mode("overwrite").parquet(f"{job_path}/commits/{last}")
+    return saved("status", last, STATUS_SCHEMA)

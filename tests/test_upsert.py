@@ -37,3 +37,17 @@ def test_upsert_resumes_and_matches_full_run(spark, monkeypatch):
     monkeypatch.setattr(upsert, "visit_status", real)
     got = upsert.upsert_visit_status(spark, src, job, CFG, BOUNDS)
     assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_later_arrivals_are_taken_in(spark):
+    """Rows of any time that appear between runs end up in the table, as do new visits."""
+    src = load_sources(spark, data_path("sf0.001"))
+    job = tempfile.mkdtemp(prefix="upsert-late-")
+    early = src.replace(
+        visits=src.visits.filter("visit_id % 11 <> 0"),
+        clinical_documents=src.clinical_documents.filter("document_id % 5 <> 0 AND created_ts < '2025-01-01'"),
+        list_values=src.list_values.filter("link_id % 7 <> 0 AND created_ts < '2025-01-01'"))
+    for now in (early, src, src):
+        expected = sorted(map(tuple, upsert.visit_status(Audit(now, CFG)).collect()))
+        got = upsert.upsert_visit_status(spark, now, job, CFG)
+        assert sorted(map(tuple, got.collect())) == expected
