@@ -50,7 +50,7 @@ PART_ENTRIES = 1_500_000  # sketch blocks that one task compares at a time
 FLUSH_ENTRIES = 3_000_000  # sketch blocks that a task holds before it sends them on
 SAMPLE_DOCS = 8_000  # documents among which common shingles are looked for
 SAMPLE_REPEATS = 4  # in so many of them a shingle counts as common
-PARITY_BITS = 1024
+PARITY_LEAST = 256  # bits of the shortest parity sketch
 JOINED_MOST = 64  # nodes of a block that a plain join compares; larger blocks are compared in tiles
 TILE_NODES = 10_000
 WANTED_BITS = 23  # a bitmap of so many address bits tells which sets are fetched
@@ -71,9 +71,15 @@ def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]
 
 
 def parity(shingles: np.ndarray) -> bytes:
-    """One bit for each of ``PARITY_BITS`` places: whether an odd number of shingles falls there."""
-    place = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
-    return np.packbits(np.bincount(place, minlength=PARITY_BITS) & 1).tobytes()
+    """Whether an odd number of shingles falls on each of at least two places a shingle."""
+    bits = max(PARITY_LEAST, 1 << (2 * len(shingles) - 1).bit_length())
+    place = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=bits) & 1).tobytes()
+
+
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """A parity sketch as one of ``size`` bytes, as if it had been made with fewer places."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
 
 
 def _describe(batches, width: int):
@@ -228,17 +234,20 @@ def _bitmap(nodes: DataFrame) -> np.ndarray:
 def _near(batches, percent: int):
     """Pairs whose parity sketches differ no more than sets at the threshold can."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), PARITY_BITS // 64)
-                for c in ("pa", "pb"))
         total = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
-        apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+        apart = np.zeros(len(batch), np.int64)
+        for i, (a, b) in enumerate(zip(batch.column("pa").to_pylist(), batch.column("pb").to_pylist())):
+            size = min(len(a), len(b))
+            apart[i] = np.bitwise_count(folded(a, size) ^ folded(b, size)).sum()
         yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= total * (100 - percent)))
 
 
 def _across(table: pa.Table, percent: int) -> pa.Table:
     """Pairs of different components in one tile whose parity sketches allow a link."""
     node, component, n = (table.column(c).to_numpy() for c in ("node", "component", "n"))
-    bits = np.frombuffer(b"".join(table.column("parity").to_pylist()), np.uint64).reshape(len(node), -1)
+    sketches = table.column("parity").to_pylist()
+    shortest = min(map(len, sketches))
+    bits = np.stack([folded(s, shortest) for s in sketches])
     names, own = np.unique(component, return_inverse=True)
     # Every pair has an end outside the largest component.
     outside = np.flatnonzero(own != np.bincount(own).argmax())
