@@ -46,8 +46,8 @@ from oncaudit.sources.workdir import work_dir
 WIDTH = 5
 SIMILARITY_PERCENT = 75
 BAND_BITS = 2  # a band's largest size is four times its smallest
-PART_ENTRIES = 1_500_000  # sketch blocks that one task compares at a time
-FLUSH_ENTRIES = 3_000_000  # sketch blocks that a task holds before it sends them on
+PART_ENTRIES = 1_000_000  # sketch blocks that one task compares at a time
+FLUSH_ENTRIES = 800_000  # sketch blocks that a task holds before it sends them on
 SAMPLE_DOCS = 8_000  # documents among which common shingles are looked for
 SAMPLE_REPEATS = 4  # in so many of them a shingle counts as common
 PARITY_LEAST = 256  # bits of the shortest parity sketch
