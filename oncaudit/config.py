@@ -173,6 +173,11 @@ class AuditConfig:
             self.declined_item,
         )
 
+    @property
+    def screening_items(self) -> tuple[int, ...]:
+        """Items that tell whether a visit was screened."""
+        return (self.score_item, self.attestation_item, self.declined_item)
+
     @property
     def chart_items(self) -> tuple[int, ...]:
         """Items whose documents match by chart and archive type, any name."""

@@ -12,44 +12,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def day_window_sums(events: DataFrame, entity: str, ts: str, measures: Sequence[str],
+def day_window_sums(events: DataFrame, anchors: DataFrame, entity: str, ts: str, measures: Sequence[str],
                     before_days: int, after_days: int) -> DataFrame:
     """Per (entity, anchor date): sums of ``measures`` over events in its window.
 
     The window of anchor date ``D`` runs from midnight ``before_days`` before
-    ``D`` to midnight ``after_days`` after ``D``, both ends included.  Events
-    are first totalled per (entity, day) and per (entity, midnight instant);
-    each day total is then credited to the anchor dates whose window covers
-    that whole day, and each midnight total to the anchor date whose window
-    ends exactly on it.  Output: entity, anchor_date and one sum per measure,
-    for anchor dates with at least one event in the window.
+    ``D`` to midnight ``after_days`` after ``D``, both ends included.
+    ``anchors`` has the entity and ``anchor_date``.  Events are first totalled
+    per (entity, day); anchors and totals of an entity then lie on one time line
+    of at most two rows a day, over which a range window adds up the whole days,
+    and the closing midnight by itself.  Output: entity, anchor_date and one sum
+    per measure, for anchor dates with at least one event in the window.
     """
     if after_days < 1:
         raise ValueError("after_days must be at least 1")
     day = F.to_date(F.col(ts))
     at_midnight = F.col(ts) == day.cast("timestamp_ntz")
-    ev = events.filter(F.col(ts).isNotNull() & F.col(entity).isNotNull())
-    measures = list(measures) + ["_events"]
-    ev = ev.withColumn("_events", F.lit(1).cast("long"))
-    sums = [F.sum(F.col(m)).alias(m) for m in measures]
-    mid_sums = [F.sum(F.when(at_midnight, F.col(m)).otherwise(0)).alias(f"_mid_{m}")
-                for m in measures]
-    per_day = ev.groupBy(F.col(entity), day.alias("_day")).agg(*sums, *mid_sums)
-    # Whole days: day d lies in the window of anchor D when D - before <= d <= D + after - 1.
-    offsets = F.sequence(F.lit(-(after_days - 1)), F.lit(before_days))
-    whole = per_day.select(entity, "_day", *measures, F.explode(offsets).alias("_k")).select(
-        entity, F.date_add(F.col("_day"), F.col("_k")).alias("anchor_date"), *measures)
-    # The closing midnight: an event exactly at 00:00 of day d ends the window of D = d - after.
-    edge = per_day.filter(F.col("_mid__events") > 0).select(
-        entity, F.date_add(F.col("_day"), -after_days).alias("anchor_date"),
-        *[F.col(f"_mid_{m}").alias(m) for m in measures])
-    both = whole.unionByName(edge)
-    out = both.groupBy(entity, "anchor_date").agg(*[F.sum(m).alias(m) for m in measures])
-    return out.drop("_events")
+    measures = [*measures, "_events"]
+    ev = events.filter(F.col(ts).isNotNull() & F.col(entity).isNotNull()).withColumn("_events", F.lit(1).cast("long"))
+    per_day = ev.groupBy(F.col(entity), day.alias("anchor_date")).agg(
+        F.lit(False).alias("_anchor"), *[F.sum(m).alias(m) for m in measures],
+        *[F.sum(F.when(at_midnight, F.col(m))).alias(f"_mid_{m}") for m in measures])
+    marks = anchors.select(entity, "anchor_date").dropna().distinct().select(
+        "*", F.lit(True).alias("_anchor"), *[F.lit(None).alias(c) for c in per_day.columns[3:]])
+    line = Window.partitionBy(entity).orderBy(F.unix_date("anchor_date"))
+    whole, closing = line.rangeBetween(-before_days, after_days - 1), line.rangeBetween(after_days, after_days)
+    sums = [(F.coalesce(F.sum(m).over(whole), F.lit(0)) + F.coalesce(F.sum(f"_mid_{m}").over(closing), F.lit(0))).alias(m)
+            for m in measures]
+    return per_day.unionByName(marks).select(entity, "anchor_date", "_anchor", *sums) \
+        .filter(F.col("_anchor") & (F.col("_events") > 0)).drop("_anchor", "_events")
 
 
 def range_pairs(anchors: DataFrame, history: DataFrame, entity: str,

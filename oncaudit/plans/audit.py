@@ -84,14 +84,24 @@ def eligible_visits(visits: DataFrame, cfg: AuditConfig) -> DataFrame:
 
 
 class Audit:
-    """All stages of one audit run over ``sources`` with configuration ``cfg``."""
+    """All stages of one audit run over ``sources`` with configuration ``cfg``.
+
+    ``items`` are the questionnaire items that shared answers are read for (all
+    by default).  The assembly and the report need the screening items; they
+    leave out the columns of checklists that are not read, and those about
+    comments unless comments and all checklists are.
+    """
 
     def __init__(self, sources: Sources, cfg: AuditConfig = DEFAULT_CONFIG,
-                 shared: bool = True, materialize: str = "checkpoint") -> None:
+                 shared: bool = True, materialize: str = "checkpoint",
+                 items: tuple[int, ...] | None = None) -> None:
         self.src = sources
         self.cfg = cfg
         self.shared = shared
         self.materialize = materialize
+        self.items = items or cfg.list_items + (cfg.comment_item,)
+        self.checklists = [ch for ch in cfg.checklists if ch.item_id in self.items]
+        self.has_comments = cfg.comment_item in self.items and len(self.checklists) == len(cfg.checklists)
         self._persisted: list[DataFrame] = []
 
     # -- housekeeping -----------------------------------------------------
@@ -181,15 +191,16 @@ class Audit:
 
     @cached_property
     def answers(self) -> DataFrame:
-        """List and text answers of every configured item for the history visits.
+        """List and text answers of the audit's items for the history visits.
 
         One pass over the document, link and value tables: history visits
         include every cohort visit, so the cohort's answers and the
         lookback's score counts come from the same read.
         """
         cfg = self.cfg
-        dl = self._doc_links(self._visit_keys(self.history),
-                             cfg.list_items + (cfg.comment_item,), carry=("admit_ts",))
+        dl = self._doc_links(self._visit_keys(self.history), self.items, carry=("admit_ts",))
+        if cfg.comment_item not in self.items:
+            return self._keep(list_answers(dl, self.src.list_values))
         return self._keep(all_answers(dl, self.src.list_values, self.src.observations,
                                       (cfg.comment_item,)))
 
@@ -351,22 +362,20 @@ class Audit:
         """Per mrn: score values in the lookback windows of all its cohort visits.
 
         Counts (cohort row, history visit, value) combinations without
-        deduplication.  Score values are totalled per (client, day) and
-        credited to the anchor dates whose window covers them, then
-        multiplied by the number of cohort rows on each (mrn, client, date);
-        no visit pairs are materialised.
+        deduplication.  Score values are totalled per (client, day), added
+        up over the window of each date with cohort visits, then multiplied
+        by the number of cohort rows on each (mrn, client, date); no visit
+        pairs are materialised.
         """
         cfg = self.cfg
         events = self.history_scores.select(
             "client_id", "admit_ts", F.lit(1).cast("long").alias("n_all"),
             F.col("answer").isNotNull().cast("long").alias("n_nn"))
-        sums = day_window_sums(events, "client_id", "admit_ts", ["n_all", "n_nn"],
+        dates = self.cohort.select("client_id", F.col("admit_date").alias("anchor_date"))
+        sums = day_window_sums(events, dates, "client_id", "admit_ts", ["n_all", "n_nn"],
                                cfg.lookback_days, cfg.lookahead_days) \
             .withColumnRenamed("anchor_date", "admit_date")
-        # Partition the anchors like the sums so the join needs one exchange only.
-        anchors = self.cohort.select("mrn", "client_id", "admit_date") \
-            .repartition("client_id", "admit_date") \
-            .groupBy("client_id", "admit_date", "mrn").agg(F.count(F.lit(1)).alias("_rows"))
+        anchors = self.cohort.groupBy("client_id", "admit_date", "mrn").agg(F.count(F.lit(1)).alias("_rows"))
         j = anchors.join(sums, ["client_id", "admit_date"])
         out = j.groupBy("mrn").agg(F.sum(F.col("_rows") * F.col("n_all")).alias("_all"),
                                    F.sum(F.col("_rows") * F.col("n_nn")).alias("n"))
@@ -436,30 +445,33 @@ class Audit:
             by_vn(self.attestations(True), F.col("attested").alias("ScreenedInLast45Days")),
             by_vn(self.declines(True), F.col("declined").alias("StressRefused")),
         ]
-        for ch in self.cfg.checklists:
+        for ch in self.checklists:
             parts.append(by_vn(self.checklist(ch.name, True), *[F.col(x) for x in ch.columns]))
-        parts.append(by_vn(self.comment_rows(True), F.col("comment").alias("Distress_Screening_Comment")))
+        if self.has_comments:
+            parts.append(by_vn(self.comment_rows(True), F.col("comment").alias("Distress_Screening_Comment")))
         s = left_join_chain(w, "VisitNumber", parts)
 
         screened = (F.coalesce(F.col("StressLvlCNT") > 0, F.lit(False))
                     | F.coalesce(F.col("ScreenedInLast45Days") == 1, F.lit(False))
                     | F.coalesce(F.col("StressRefused") == 1, F.lit(False))
                     | F.col("StressLvl").isNotNull())
-        commented = F.col("Distress_Screening_Comment").isNotNull()
-        totals = [ch.total_column for ch in self.cfg.checklists]
-        spiritual = [col for ch in self.cfg.checklists for _, col in ch.extra]
-        no_problem = commented
-        for t in totals + spiritual:
-            no_problem = no_problem & zero_or_null(t)
-        check_cols = [x for ch in self.cfg.checklists for x in ch.columns]
+        comment_cols = []
+        if self.has_comments:
+            commented = F.col("Distress_Screening_Comment").isNotNull()
+            totals = [ch.total_column for ch in self.checklists]
+            spiritual = [col for ch in self.checklists for _, col in ch.extra]
+            no_problem = commented
+            for t in totals + spiritual:
+                no_problem = no_problem & zero_or_null(t)
+            comment_cols = ["Distress_Screening_Comment",
+                            F.when(commented, 1).otherwise(0).alias("DistressScreeningCommented"),
+                            F.when(no_problem, 1).otherwise(0).alias("DistressCommentW_OProblem")]
+        check_cols = [x for ch in self.checklists for x in ch.columns]
         return s.select(
             "Patient", "MedRecNum", "VisitNumber", "CurrentLocation", "Service", "Specailty",
             "DateofService", "TypeCode", "CareLevelCode", "StressLvl", "StressLvlCNT",
             F.when(screened, 1).otherwise(0).alias("ScreenedInLast45DaysCalc"),
-            "StresslvlCountReport", *check_cols, "Distress_Screening_Comment",
-            F.when(commented, 1).otherwise(0).alias("DistressScreeningCommented"),
-            F.when(no_problem, 1).otherwise(0).alias("DistressCommentW_OProblem"),
-            "ScreenedInLast45Days", "StressRefused",
+            "StresslvlCountReport", *check_cols, *comment_cols, "ScreenedInLast45Days", "StressRefused",
             "FirstEncounterClinic", "FirstEncounterSpecialty", "FirstScreen")
 
     def location_label(self, clinic: Column, specialty: Column) -> Column:
@@ -483,11 +495,12 @@ class Audit:
             F.col("clinic").alias("_clinic"), F.col("specialty").alias("Specailty"),
             F.col("service").alias("Service"), F.col("service_subgroup").alias("ServiceSubGroup"),
             F.col("type_code").alias("TypeCode"), F.col("care_level_code").alias("CareLevelCode"))
+        answered = [x for ch in self.checklists for x in ch.columns]
+        if self.has_comments:
+            answered += ["DistressScreeningCommented", "Distress_Screening_Comment", "DistressCommentW_OProblem"]
         keep = ["VisitNumber", "StressLvl", "FirstScreen", "StressRefused", "ScreenedInLast45Days",
-                "StressLvlCNT", "ScreenedInLast45DaysCalc", "StresslvlCountReport",
-                *[x for ch in cfg.checklists for x in ch.columns],
-                "DistressScreeningCommented", "Distress_Screening_Comment",
-                "DistressCommentW_OProblem", "FirstEncounterClinic", "FirstEncounterSpecialty"]
+                "StressLvlCNT", "ScreenedInLast45DaysCalc", "StresslvlCountReport", *answered,
+                "FirstEncounterClinic", "FirstEncounterSpecialty"]
         s = self.visit_assembly.filter(F.col("VisitNumber").isNotNull()).select(*keep)
         r = left_join_chain(v, "VisitNumber", [s])
 
@@ -507,10 +520,7 @@ class Audit:
             "Service", "ServiceSubGroup", "Specailty", "TypeCode", "CareLevelCode",
             "StressLvl", "FirstScreen", "StressRefused", "ScreenedInLast45Days", "StressLvlCNT",
             missed.cast("int").alias("ScreenMissed"), calc.cast("int").alias("ScreenedInLast45DaysCalc"),
-            multiple.alias("MultipleScreens"),
-            *[x for ch in cfg.checklists for x in ch.columns],
-            "DistressScreeningCommented", "Distress_Screening_Comment", "DistressCommentW_OProblem",
-            *bands, completed.cast("int").alias("StressScreenCompleted"))
+            multiple.alias("MultipleScreens"), *answered, *bands, completed.cast("int").alias("StressScreenCompleted"))
 
 
 def report_columns(cfg: AuditConfig = DEFAULT_CONFIG) -> list[str]:

@@ -300,13 +300,13 @@ def comment_flags(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def first_screen_attachment(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """First screen (same clinic only) and positive screen count per cohort row."""
-    return attach_first_screen(Audit(src, cfg)).select(
+    return attach_first_screen(Audit(src, cfg, items=(cfg.score_item,))).select(
         "visit_id", "mrn", "clinic", "first_clinic", "first_specialty", "first_score", "patient_n")
 
 
 def multiple_screens(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """1 where the patient has several scores and a first screen is attached, else NULL."""
-    a = attach_first_screen(Audit(src, cfg))
+    a = attach_first_screen(Audit(src, cfg, items=(cfg.score_item,)))
     multiple = F.when((F.col("patient_n") > 1) & F.col("first_score").isNotNull(), F.lit(1))
     return a.select("visit_id", "mrn", "clinic", "patient_n", "first_score",
                     multiple.cast("int").alias("multiple"))
@@ -314,7 +314,7 @@ def multiple_screens(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFra
 
 def location_labels(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current and first-screen location labels per cohort row."""
-    audit = Audit(src, cfg)
+    audit = Audit(src, cfg, items=(cfg.score_item,))
     a = attach_first_screen(audit)
     current = audit.location_label(F.col("clinic"), F.col("specialty"))
     first = F.when(F.col("first_clinic").isNull(), current).otherwise(
@@ -325,7 +325,7 @@ def location_labels(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFram
 
 def severity_bands(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bands of the first-screen score attached to each cohort row."""
-    a = attach_first_screen(Audit(src, cfg))
+    a = attach_first_screen(Audit(src, cfg, items=(cfg.score_item,)))
     value = text_to_int("first_score", "first screen score")
     names = ["band_0_4", "band_5_8", "band_9_10"]
     return a.select("visit_id", "clinic", "first_score",
@@ -334,7 +334,7 @@ def severity_bands(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame
 
 def screen_completed(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """1 where a first-screen score is attached to the cohort row, else 0."""
-    a = attach_first_screen(Audit(src, cfg))
+    a = attach_first_screen(Audit(src, cfg, items=(cfg.score_item,)))
     return a.select("visit_id", "clinic", "first_score",
                     F.when(F.col("first_score").isNotNull(), 1).otherwise(0).alias("completed"))
 

@@ -44,9 +44,10 @@ def _in_window(t, d, before=45, after=1):
 def test_day_window_sums_matches_brute_force(spark):
     rows = _events()
     df = spark.createDataFrame(rows, "id long, entity long, ts timestamp_ntz, m long")
-    got = {(r["entity"], r["anchor_date"]): r["m"]
-           for r in day_window_sums(df, "entity", "ts", ["m"], 45, 1).collect()}
     anchors = {(e, (BASE + dt.timedelta(days=k)).date()) for e in range(1, 9) for k in range(-5, 130)}
+    dates = spark.createDataFrame([*anchors, (None, BASE.date()), (1, None)], "entity long, anchor_date date")
+    got = {(r["entity"], r["anchor_date"]): r["m"]
+           for r in day_window_sums(df, dates, "entity", "ts", ["m"], 45, 1).collect()}
     for e, d in anchors:
         exp = sum(m for _, ent, t, m in rows if ent == e and _in_window(t, d))
         hit = any(ent == e and _in_window(t, d) for _, ent, t, _ in rows)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
+from oncaudit.config import DEFAULT_CONFIG
+from oncaudit.plans import analytics
 from oncaudit.plans.audit import Audit
 from oncaudit.sources import load_sources
 from tests.conftest import data_path
@@ -28,3 +32,23 @@ def test_cohort_scan_pushes_filters_and_prunes_columns(spark):
     scan = next(line for line in plan.splitlines() if "visits.parquet" in line or "visits" in line and "FileScan" in line)
     assert "PushedFilters" in scan and "In(location_id" in scan and "admit_ts" in scan
     assert "ReadSchema" in scan and "chart_id" in scan
+
+
+def test_screening_items_alone_read_no_comments(spark):
+    audit = Audit(load_sources(spark, data_path("sf0.001")), materialize="persist", items=DEFAULT_CONFIG.screening_items)
+    try:
+        plan = _plan(audit.answers)
+        assert "list_values.parquet" in plan and "observations.parquet" not in plan
+        assert not {"Distress_Screening_Comment", "Practical_Problems"} & set(audit.report.columns)
+    finally:
+        audit.release()
+
+
+@pytest.mark.parametrize("name", ["clinic_monthly_compliance", "provider_compliance", "problem_prevalence_by_clinic",
+                                  "severity_distribution_by_clinic", "missed_screen_worklist"])
+def test_summaries_equal_those_of_the_full_report(spark, monkeypatch, name):
+    src = load_sources(spark, data_path("sf0.001"))
+    summary = getattr(analytics, name)
+    narrow = sorted(map(str, summary(src).collect()))
+    monkeypatch.setattr(analytics, "Audit", lambda src, cfg, items: Audit(src, cfg))
+    assert narrow and narrow == sorted(map(str, summary(src).collect()))
