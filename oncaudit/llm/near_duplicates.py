@@ -19,8 +19,10 @@ Jaccard similarity of their sets reaches a threshold.  The join is exact:
 * Documents that share a block are first compared with one pivot of the block,
   and only blocks that still hold several components are compared further,
   across components.  A family of copies so costs one comparison a member;
-  only members that differ too much from their pivot meet all others, which
-  for the largest blocks happens in tiles of bounded size.
+  members that differ too much from their pivot meet all others, which for the
+  largest blocks happens in tiles of bounded size.  There each such member is
+  first compared with its nearest few, so that a loose family becomes one
+  component before what is left is compared in full.
 * A comparison begins with the Hamming distance of two short parity sketches.
   Only if it allows the pair are the sets themselves fetched and intersected.
 
@@ -53,6 +55,7 @@ SAMPLE_REPEATS = 4  # in so many of them a shingle counts as common
 PARITY_LEAST = 256  # bits of the shortest parity sketch
 JOINED_MOST = 64  # nodes of a block that a plain join compares; larger blocks are compared in tiles
 TILE_NODES = 10_000
+NEAREST = 3  # partners that a member of a large block is compared with before all others
 WANTED_BITS = 23  # a bitmap of so many address bits tells which sets are fetched
 COMMON_MOST = 400_000  # so many of the commonest are kept; only speed depends on it
 
@@ -242,8 +245,11 @@ def _near(batches, percent: int):
         yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= total * (100 - percent)))
 
 
-def _across(table: pa.Table, percent: int) -> pa.Table:
-    """Pairs of different components in one tile whose parity sketches allow a link."""
+def _across(table: pa.Table, percent: int, nearest: int | None = None) -> pa.Table:
+    """Pairs of different components in one tile whose parity sketches allow a link.
+
+    With ``nearest``, only so many for each node, those that differ least for their size.
+    """
     node, component, n = (table.column(c).to_numpy() for c in ("node", "component", "n"))
     sketches = table.column("parity").to_pylist()
     shortest = min(map(len, sketches))
@@ -255,6 +261,8 @@ def _across(table: pa.Table, percent: int) -> pa.Table:
     for i in outside.tolist():
         apart = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
         near = np.flatnonzero((own != own[i]) & (apart * (100 + percent) <= (n + n[i]) * (100 - percent)))
+        if nearest and len(near) > nearest:
+            near = near[np.argpartition(apart[near] / (n[near] + n[i]), nearest)[:nearest]]
         found.append(np.sort(np.stack((node[near], np.full(len(near), node[i]))), axis=0))
     a, b = np.unique(np.concatenate(found, axis=1), axis=1)
     return pa.table({"a": a, "b": b})
@@ -332,28 +340,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = linked(pairs).checkpoint(eager=True)
     labels = link_components(links)
 
+    def still_open(labels: DataFrame) -> DataFrame:
+        """The entries of blocks that hold several components."""
+        placed = matches.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+        mixed = placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"), F.count(F.lit(1)).alias("size")) \
+            .filter("_lo <> _hi").select("key", "size")
+        return placed.join(mixed, "key").join(sketches.select("node", "n"), "node").checkpoint(eager=True)
+
+    def in_tiles(entries: DataFrame, nearest: int | None = None) -> DataFrame:
+        """Pairs across the components of large blocks: each node goes into every tile of its row and column."""
+        tiles = F.ceil(F.col("size") / TILE_NODES).cast("int")
+        return entries.filter(F.col("size") > JOINED_MOST).withColumn("i", F.pmod(F.hash("node"), tiles)) \
+            .withColumn("j", F.explode(F.sequence(F.lit(0), tiles - 1))) \
+            .select("key", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "node", "component", "n") \
+            .join(sketches.select("node", "parity"), "node") \
+            .groupBy("key", "i", "j").applyInArrow(lambda t: _across(t, percent, nearest), "a long, b long")
+
     # What is not yet connected within a block is compared across its components.
-    placed = matches.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"), F.count(F.lit(1)).alias("size")) \
-        .filter("_lo <> _hi").select("key", "size")
-    open_ = placed.join(mixed, "key").join(sketches.select("node", "n"), "node").checkpoint(eager=True)
+    compared = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    open_ = still_open(labels)
+    closest = in_tiles(open_, NEAREST).distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
+    if not closest.isEmpty():
+        links = links.unionByName(linked(closest)).checkpoint(eager=True)
+        labels = link_components(links)
+        compared = compared.unionByName(closest)
+        open_ = still_open(labels)
     small = open_.filter(F.col("size") <= JOINED_MOST)
     left = small.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"))
     right = small.select("key", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"))
     joined = left.join(right, "key").filter("ca < cb") \
         .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    # Each node of a large block goes into every tile of its row and column.
-    tiles = F.ceil(F.col("size") / TILE_NODES).cast("int")
-    row = F.pmod(F.hash("node"), tiles)
-    tiled = open_.filter(F.col("size") > JOINED_MOST).withColumn("i", row) \
-        .withColumn("j", F.explode(F.sequence(F.lit(0), tiles - 1))) \
-        .select("key", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "node", "component", "n") \
-        .join(sketches.select("node", "parity"), "node") \
-        .groupBy("key", "i", "j").applyInArrow(lambda t: _across(t, percent), "a long, b long")
-    across = joined.unionByName(tiled).distinct() \
-        .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti") \
-        .checkpoint(eager=True)
+    across = joined.unionByName(in_tiles(open_)).distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
     more = None if across.isEmpty() else linked(across).checkpoint(eager=True)
     if more is not None and not more.isEmpty():
         labels = link_components(links.unionByName(more))
