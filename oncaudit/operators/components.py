@@ -15,6 +15,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TASK_ROWS = 50_000
+LEAST_TASKS = 8
+
+
+def compact(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, in no more partitions than its rows need.
+
+    A shuffle writes files for every partition it reads; for a small table in
+    very many partitions they would take more disk than the rows.
+    """
+    kept = df.checkpoint(eager=True)
+    return kept.coalesce(max(LEAST_TASKS, kept.count() // TASK_ROWS))
+
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Point each node's larger (or not larger) neighbours at its smallest neighbour."""
@@ -45,13 +58,13 @@ def link_components(edges: DataFrame) -> DataFrame:
     only edge is a loop are left out.
     """
     a, b = edges.columns
-    now = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b").distinct() \
-        .checkpoint(eager=True)
+    now = compact(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b").distinct())
     before, state = None, _state(now)
     while state != before:
         for larger in (True, False):
-            now = _star(now, larger).filter("a <> b").distinct()
-        now = now.checkpoint(eager=True)
+            now = _star(now, larger).filter("a <> b").distinct() \
+                .coalesce(max(LEAST_TASKS, state[0] // TASK_ROWS))
+        now = compact(now)
         before, state = state, _state(now)
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
