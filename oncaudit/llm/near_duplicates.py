@@ -42,7 +42,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncaudit.llm.words import mix, shingle_sets, slices, word_hashes
-from oncaudit.operators.components import link_components
+from oncaudit.operators.components import compact, link_components
 from oncaudit.sources.workdir import work_dir
 
 WIDTH = 5
@@ -302,8 +302,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     work_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    known = docs.mapInArrow(partial(_describe, width=width),
-                            f"doc_id {id_type}, n_shingles long, node long, parity binary").checkpoint(eager=True)
+    known = compact(docs.mapInArrow(partial(_describe, width=width),
+                                    f"doc_id {id_type}, n_shingles long, node long, parity binary"))
     rows, total = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     texts = docs.select("text")
     parts = 1 + total // (2 * PART_ENTRIES)
@@ -312,32 +312,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 common=_common_shingles(texts, rows, width)),
         "part long, known boolean, keys binary, nodes binary, counts binary") \
         .groupBy("part").applyInArrow(lambda t: _shared(t, parts), "key long, node long").distinct()
-    matches = found.checkpoint(eager=True)
+    matches = compact(found)
 
     # Compare every node of a block with the node that shares most: of edited copies, the original.
     shares = matches.groupBy("node").agg(F.count(F.lit(1)).alias("_shares"))
     pivots = matches.join(shares, "node").groupBy("key").agg(F.max(F.struct("_shares", "node")).alias("_top")) \
         .select("key", F.col("_top.node").alias("a"))
-    pairs = matches.join(pivots, "key").filter("a <> node").select("a", F.col("node").alias("b")).distinct().checkpoint(eager=True)
+    pairs = compact(matches.join(pivots, "key").filter("a <> node").select("a", F.col("node").alias("b")).distinct())
     sizes = known.filter("node IS NOT NULL").groupBy("node") \
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
-    sketches = matches.select("node").distinct() \
-        .join(known.select("node", F.col("n_shingles").alias("n"), "parity"), "node").dropDuplicates(["node"]).checkpoint(eager=True)
+    sketches = compact(matches.select("node").distinct()
+                       .join(known.select("node", F.col("n_shingles").alias("n"), "parity"), "node").dropDuplicates(["node"]))
 
     def linked(candidates: DataFrame) -> DataFrame:
         """The pairs whose sets reach the threshold."""
         sides = [sketches.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("parity").alias(f"p{c}")) for c in "ab"]
-        near = candidates.join(sides[0], "a").join(sides[1], "b") \
-            .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)") \
-            .mapInArrow(partial(_near, percent=percent), "a long, b long").checkpoint(eager=True)
+        near = compact(candidates.join(sides[0], "a").join(sides[1], "b")
+                       .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
+                       .mapInArrow(partial(_near, percent=percent), "a long, b long"))
         nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = texts.mapInArrow(partial(_wanted_sets, width=width, wanted=_bitmap(nodes)), "node long, shingles binary") \
-            .join(nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint(eager=True)
+        sets = compact(texts.mapInArrow(partial(_wanted_sets, width=width, wanted=_bitmap(nodes)), "node long, shingles binary")
+                       .join(nodes, "node", "left_semi").dropDuplicates(["node"]))
         return near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a") \
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b") \
             .select("a", "b", "left", "right").mapInArrow(partial(_similar, percent=percent), "a long, b long")
 
-    links = linked(pairs).checkpoint(eager=True)
+    links = compact(linked(pairs))
     labels = link_components(links)
 
     def still_open(labels: DataFrame) -> DataFrame:
@@ -345,7 +345,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         placed = matches.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
         mixed = placed.groupBy("key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"), F.count(F.lit(1)).alias("size")) \
             .filter("_lo <> _hi").select("key", "size")
-        return placed.join(mixed, "key").join(sketches.select("node", "n"), "node").checkpoint(eager=True)
+        return compact(placed.join(mixed, "key").join(sketches.select("node", "n"), "node"))
 
     def in_tiles(entries: DataFrame, nearest: int | None = None) -> DataFrame:
         """Pairs across the components of large blocks: each node goes into every tile of its row and column."""
@@ -359,9 +359,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # What is not yet connected within a block is compared across its components.
     compared = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     open_ = still_open(labels)
-    closest = in_tiles(open_, NEAREST).distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
+    closest = compact(in_tiles(open_, NEAREST).distinct().join(compared, ["a", "b"], "left_anti"))
     if not closest.isEmpty():
-        links = links.unionByName(linked(closest)).checkpoint(eager=True)
+        links = compact(links.unionByName(linked(closest)))
         labels = link_components(links)
         compared = compared.unionByName(closest)
         open_ = still_open(labels)
@@ -371,8 +371,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     joined = left.join(right, "key").filter("ca < cb") \
         .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = joined.unionByName(in_tiles(open_)).distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
-    more = None if across.isEmpty() else linked(across).checkpoint(eager=True)
+    across = compact(joined.unionByName(in_tiles(open_)).distinct().join(compared, ["a", "b"], "left_anti"))
+    more = None if across.isEmpty() else compact(linked(across))
     if more is not None and not more.isEmpty():
         labels = link_components(links.unionByName(more))
 
