@@ -143,6 +143,7 @@ questionnaire_answers_long = _step(steps.questionnaire_answers_long)
 clinic_monthly_compliance = _step(analytics.clinic_monthly_compliance)
 provider_compliance = _step(analytics.provider_compliance)
 problem_prevalence_by_clinic = _step(analytics.problem_prevalence_by_clinic)
+problem_cooccurrence = _step(analytics.problem_cooccurrence)
 severity_distribution_by_clinic = _step(analytics.severity_distribution_by_clinic)
 missed_screen_worklist = _step(analytics.missed_screen_worklist)
 patient_screening_timeline = _step(analytics.patient_screening_timeline)
