@@ -254,3 +254,23 @@ def test_quality_on_held_out_documents(spark, docs, empty):
 
 def test_tokenizer_folder_is_given():
     assert os.environ["TOKENIZER_DIR"] and tokenizer_file(BYTE_RANKS)
+
+
+def test_a_loose_family_is_one_component(spark):
+    """Edits of one text, too many for a plain join of their blocks; some are far from most others."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for at in rng.sample(range(120), rng.randrange(1, 5)):
+            words[at] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    smallest = list(range(len(texts)))
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(smallest))
