@@ -16,6 +16,7 @@ shard has its own.  An empty corpus is an empty table.
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -120,9 +121,20 @@ _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _HIDDEN = [b for b in range(256) if b not in set(_SHOWN)]
 _BYTE_CHARS = {**{b: chr(b) for b in _SHOWN}, **{b: chr(256 + i) for i, b in enumerate(_HIDDEN)}}
 _LATIN_END = "ɐ"
+_DOTTED_I = "\u0130"
 _WITH_MARKS = re.compile(r"([^\W\d_]+)([^\w\s']+)")
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a word's letters and marks can be encoded apart.
+
+    Not if accents are yet to be composed, with a dotted capital I (its lower case
+    has a mark) or with characters that the library may know as letters and Python doesn't.
+    """
+    return word.isascii() or _DOTTED_I not in word and unicodedata.is_normalized("NFC", word) \
+        and all(unicodedata.category(c) != "Cn" for c in word)
+
+
 class WordEncoder(dict):
     """Ids of white-space separated words, as bytes; each new word is encoded once.
 
@@ -139,11 +151,12 @@ class WordEncoder(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and max(word) < _LATIN_END:
+        plain = _is_plain(word)
+        if plain and word.isalpha() and max(word) < _LATIN_END:
             # Letters only: what the library's normaliser and splitter would hand to its model.
             shown = word.lower() if word.isascii() else "".join(map(_BYTE_CHARS.__getitem__, word.lower().encode()))
             ids = [t.id for t in self.model.tokenize(shown)]
-        elif (m := _WITH_MARKS.fullmatch(word)) and m[1] != word:
+        elif plain and (m := _WITH_MARKS.fullmatch(word)):
             self[word] = out = self[m[1]] + self[m[2]]
             return out
         else:

@@ -19,7 +19,8 @@ from oncaudit.llm import byte_pairs, contamination, exact_duplicates, language,
 from oncaudit.llm.queries import BYTE_RANKS, WORD_END_ID, WORD_TOKENIZER, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
-ODD = [None, "", "   ", "\n", "one", "One  two", "!!! ???", "é ü ñ", "word " * 3000, "x" * 20000, "a\x1fb c", "same row here"]
+ODD = [None, "", "   ", "\n", "one", "One  two", "!!! ???", "é ü ñ", "word " * 3000, "x" * 20000, "a\x1fb c", "same row here",
+       "cafe\u0301 cafe\u0301s", "\u0130stanbul \u0130!"]
 
 
 def corpus(seed: int = 1, copies: int = 3) -> list[tuple]:
