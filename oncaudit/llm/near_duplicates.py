@@ -40,6 +40,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from oncaudit.llm.words import mix, shingle_sets, slices, word_hashes
 from oncaudit.operators.components import compact, link_components
@@ -292,12 +293,13 @@ def _common_shingles(texts: DataFrame, rows: int, width: int) -> np.ndarray:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = WIDTH, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``node``.
+    """Each row's ``doc_id``, ``n_shingles``, ``component_id``, ``node`` and ``stays``.
 
     ``component_id`` is the smallest id that links reach, the row's own
     included; ``node`` identifies the row's shingle set (NULL without
     shingles).  Null ids take part, but never become a component's id unless
-    all are null.
+    all are null.  ``stays`` holds for one id and set of each component, and for
+    rows without shingles.
     """
     work_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -377,24 +379,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         labels = link_components(links.unionByName(more))
 
     groups = sizes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "first_id")
-    smallest = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(smallest, "group").select("node", "component_id")
+    # Ids can repeat on different texts, so what stays is told by the set as well.
+    smallest = groups.groupBy("group").agg(
+        F.min("first_id").alias("component_id"), F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("_top"))
+    named = groups.join(smallest, "group").select("node", "component_id", (F.col("node") == F.col("_top.node")).alias("_first"))
     return known.filter("node IS NOT NULL").join(named, "node") \
-        .select("doc_id", "n_shingles", "component_id", "node") \
-        .unionByName(known.filter("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "node"))
+        .select("doc_id", "n_shingles", "component_id", "node",
+                (F.col("_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")) \
+        .unionByName(known.filter("node IS NULL").select(
+            "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "node", F.lit(True).alias("stays")))
+
+
+def _with_node(batches, column: int, width: int):
+    for batch in batches:
+        nodes = [_node(s) if len(s) else None for _, sets in _sets(batch.column(column), width) for s in sets]
+        yield batch.append_column("_node", pa.array(nodes, pa.int64()))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component the smallest id stays.
 
-    Rows without shingles stay.  If rows repeat that id, one of them stays.
+    Rows without shingles stay.  If rows of the component repeat that id, one of
+    them stays; different texts with equal or null ids don't affect each other.
     """
-    found = near_duplicates(docs, id_col, text_col)
-    gone = found.filter("node IS NOT NULL AND NOT (doc_id <=> component_id)").select("doc_id").distinct()
-    again = found.filter("node IS NOT NULL AND doc_id <=> component_id").groupBy("doc_id").count() \
-        .filter("count > 1").select("doc_id")
-    key = F.col(id_col)
-    kept = docs.join(gone.select(F.col("doc_id").alias("_gone")), key.eqNullSafe(F.col("_gone")), "left_anti")
-    repeated = again.select(F.col("doc_id").alias("_again"))
-    return kept.join(repeated, key.eqNullSafe(F.col("_again")), "left_anti").unionByName(
-        kept.join(repeated, key.eqNullSafe(F.col("_again")), "left_semi").dropDuplicates([id_col]))
+    marked = compact(near_duplicates(docs, id_col, text_col).filter("node IS NOT NULL")
+                     .groupBy("doc_id", "node", "stays").count().filter("NOT stays OR count > 1"))
+    rows = docs.mapInArrow(partial(_with_node, column=docs.columns.index(text_col), width=WIDTH),
+                           StructType([*docs.schema.fields, StructField("_node", LongType())]))
+
+    def matching(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+        w = wanted.select(F.col("doc_id").alias("_id"), F.col("node").alias("_of"))
+        return rows.join(w, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_node") == F.col("_of")), how)
+
+    kept, repeated = matching(rows, marked.filter("NOT stays"), "left_anti"), marked.filter("stays")
+    if repeated.isEmpty():
+        return kept.drop("_node")
+    return matching(kept, repeated, "left_anti").unionByName(
+        matching(kept, repeated, "left_semi").dropDuplicates([id_col, "_node"])).drop("_node")

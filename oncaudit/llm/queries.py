@@ -46,7 +46,7 @@ def held_out() -> Column:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose five-word shingles overlap by three quarters, as components."""
-    return near_duplicates(table(spark, folder, "documents")).drop("node")
+    return near_duplicates(table(spark, folder, "documents")).drop("node", "stays")
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

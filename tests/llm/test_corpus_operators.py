@@ -77,6 +77,16 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_keep_different_texts_of_one_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"]
+    a, b, c, d, e, f = texts
+    rows = [(None, a), (None, b), (None, b), (None, f"{c} end"), (1, c), (2, d), (2, e), (2, f"{e} end"), (3, f"{d} end"), (2, f), (2, f),
+            (None, None), (None, "")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 8 and {(None, a), (None, b), (1, c), (2, d), (2, f), (None, None), (None, "")} < set(map(tuple, kept))
+    assert len({(2, e), (2, f"{e} end")} & set(map(tuple, kept))) == 1
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_similar_sets_share_a_join_key(seed):
     rng = np.random.default_rng(seed)
