@@ -174,17 +174,23 @@ def train(texts: dict[str, str]) -> LanguageModel:
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """A model from a bounded sample of ``docs``: ``TRAINING_CHARS`` characters per language."""
+    """A model from a bounded sample of ``docs``: ``TRAINING_CHARS`` characters per language.
+
+    Of each language the texts with the lowest hashes are taken, copies once.
+    """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")) \
-        .filter("length(text) > 0 AND lang IS NOT NULL")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES_MOST).collect()
+        .filter("length(text) > 0 AND lang IS NOT NULL").withColumn("at", F.xxhash64("text"))
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("at").alias("texts")) \
+        .orderBy(F.desc("texts"), "lang").limit(LANGUAGES_MOST).collect()
     if not counts:
         return train({})
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, TRAINING_DOCS / r["count"]))])
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003 + 1) \
-        .select("lang", F.substring("text", 1, PASSAGE_CHARS).alias("text"), F.xxhash64("text").alias("at"))
+    # Twice as many as are used, as hashes and estimated counts vary.
+    highest = {r["lang"]: int(2 * TRAINING_DOCS / r["texts"] * 2**64) - 2**63 if r["texts"] > 2 * TRAINING_DOCS
+               else 2**63 - 1 for r in counts}
+    sample = rows.filter(F.col("at") <= F.create_map(*[c for lang, at in highest.items() for c in (F.lit(lang), F.lit(at).cast("long"))])[F.col("lang")]) \
+        .groupBy("lang", "at").agg(F.min(F.substring("text", 1, PASSAGE_CHARS)).alias("text"))
     texts: dict[str, str] = {}
-    for r in sorted(sample.collect(), key=lambda r: (r["lang"], r["at"], r["text"])):
+    for r in sorted(sample.collect(), key=lambda r: (r["lang"], r["at"])):
         if len(texts.get(r["lang"], "")) < TRAINING_CHARS:
             texts[r["lang"]] = (texts.get(r["lang"], "") + "\n" + r["text"])[:TRAINING_CHARS]
     return train(texts)

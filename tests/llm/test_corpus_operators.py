@@ -191,6 +191,15 @@ def test_languages_are_told_apart(spark, empty):
     assert language.predict(language.fit(empty), pa.array(["text"])) == (["und"], [0.0])
 
 
+def test_languages_of_copied_texts_are_learned(spark, monkeypatch):
+    learned = {}
+    monkeypatch.setattr(language, "train", learned.update)
+    rows = [(f"l{n} text {i % 3} of {n}", f"l{n}") for n in range(20) for i in range(3000)]
+    language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert {lang: sorted(text.split("\n")[1:]) for lang, text in learned.items()} == {
+        f"l{n}": [f"l{n} text {i} of {n}" for i in range(3)] for n in range(20)}
+
+
 def test_suffix_automaton_finds_the_longest_phrases():
     text, other = "abcabdabce", "abdabcexabq"
     model = language.train({"x": text})
