@@ -237,11 +237,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, all columns as they are."""
+    """The rows of ``docs`` whose text has a language, all columns as they are.
+
+    Without labelled text to learn from, every text with a letter stays.
+    """
     shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array([lang != UNKNOWN for lang in predict(shared.value, batch.column(column))[0]], pa.bool_()))
+            texts = batch.column(column)
+            if shared.value.languages:
+                keep = [lang != UNKNOWN for lang in predict(shared.value, texts)[0]]
+            else:
+                keep = [any(map(str.isalpha, t.as_py() or "")) for t in texts]
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

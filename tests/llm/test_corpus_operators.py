@@ -200,6 +200,11 @@ def test_languages_of_copied_texts_are_learned(spark, monkeypatch):
         f"l{n}": [f"l{n} text {i} of {n}" for i in range(3)] for n in range(20)}
 
 
+def test_unlabelled_texts_stay(spark):
+    df = spark.createDataFrame([(t, None) for t in ("some words", "12 é", None, "", "12 !")], "text string, lang string")
+    assert sorted(r["text"] for r in language.with_language(df, language.fit(df)).collect()) == ["12 é", "some words"]
+
+
 def test_suffix_automaton_finds_the_longest_phrases():
     text, other = "abcabdabce", "abdabcexabq"
     model = language.train({"x": text})
