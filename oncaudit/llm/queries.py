@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncaudit.llm import byte_pairs, main_text, quality, toxicity
+from oncaudit.llm.centroids import cluster_vectors
+from oncaudit.llm.collocations import collocations
 from oncaudit.llm.contamination import contaminated
 from oncaudit.llm.exact_duplicates import exact_duplicates
 from oncaudit.llm.language import fit as fit_languages
 from oncaudit.llm.language import identify_language
+from oncaudit.llm.minmax_duplicates import minmax_duplicates
 from oncaudit.llm.near_duplicates import near_duplicates
 from oncaudit.llm.sharding import ROW_BYTES, shard_by_bytes
 from oncaudit.llm.token_files import read_token_files, write_token_files
@@ -111,3 +114,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     model = quality.fit(docs.filter(~held_out()), labels.filter(~held_out()))
     return quality.score_quality(docs, model, ["doc_id", held_out().alias("held_out")])
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of each language."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def minmax_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose two-word shingles overlap by four fifths, as components."""
+    return minmax_duplicates(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return cluster_vectors(table(spark, folder, "embeddings"))

@@ -80,6 +80,37 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def stretches(raw: np.ndarray, separators: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges that cover ``raw`` and end with a separator, so that memory does not grow with a text.
+
+    They have at most ``SLICE_BYTES`` bytes, unless a single word is longer.
+    """
+    lo = 0
+    while lo < len(raw):
+        size = SLICE_BYTES
+        while lo + size < len(raw) and not separators[raw[lo:lo + size]].any():
+            size *= 2
+        hi = lo + size
+        if hi < len(raw):
+            hi -= int(separators[raw[lo:hi]][::-1].argmax())
+        yield lo, min(hi, len(raw))
+        lo = hi
+
+
+def word_edges(raw: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends."""
+    edge = np.flatnonzero(np.diff(np.concatenate(([False], ~separators[raw], [False]))))
+    return edge[::2], edge[1::2]
+
+
+def range_hashes(raw: np.ndarray, start: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """For each array of ends, the hashes of the bytes from ``start`` to there; A-Z count as a-z."""
+    power, inverse = _power_tables(len(raw) + 1)
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE[raw] * power[:len(raw)], out=total[1:])
+    return [mix((total[end] - total[start]) * inverse[start]) for end in ends]
+
+
 def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE,
                 stem: int | None = None) -> tuple[np.ndarray, ...]:
     """Hashes of all words in order, and the first word of each text (and the end).
@@ -87,18 +118,13 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE,
     With ``stem``, a third array has the hashes of each word's first ``stem`` bytes.
     """
     raw, at = text_bytes(texts)
-    inside = ~separators[raw]
-    edge = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False]))))
-    start, end = edge[::2], edge[1::2]
-    power, inverse = _power_tables(len(raw) + 1)
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE[raw] * power[:len(raw)], out=total[1:])
-    first = np.searchsorted(start, at)
-    words = mix((total[end] - total[start]) * inverse[start])
-    if stem is None:
-        return words, first
-    cut = np.minimum(end, start + stem)
-    return words, first, mix((total[cut] - total[start]) * inverse[start])
+    found = [(np.zeros(0, np.int64), *[np.zeros(0, np.uint64)] * (1 if stem is None else 2))]
+    for lo, hi in stretches(raw, separators):
+        start, end = word_edges(raw[lo:hi], separators)
+        ends = [end] if stem is None else [end, np.minimum(end, start + stem)]
+        found.append((start + lo, *range_hashes(raw[lo:hi], start, *ends)))
+    start, words, *stems = (np.concatenate(column) for column in zip(*found))
+    return words, np.searchsorted(start, at), *stems
 
 
 def shingle_sets(words: np.ndarray, first: np.ndarray, width: int) -> list[np.ndarray]:
