@@ -44,6 +44,7 @@ BANDS = 2 * ORDERS // BAND_VALUES
 JOINED_MOST = 32  # documents of a band that a plain join compares; larger bands are compared in tiles
 TILE_NODES = 2_000
 TILE_SHINGLES = 4_000_000
+BROADCAST_MOST = 1_000_000  # text hashes, 8 bytes each, that go to every task
 
 _rng = np.random.default_rng(20240901)
 _FLIP = _rng.integers(0, 1 << 32, ORDERS, dtype=np.uint32)
@@ -181,7 +182,9 @@ def minmax_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         """The shingles of the wanted nodes, from one text of each."""
-        hashes = nodes.join(wanted, "node", "left_semi").select("text_hash").distinct()
+        hashes = compact(nodes.join(wanted, "node", "left_semi").select("text_hash").distinct())
+        if hashes.count() <= BROADCAST_MOST:  # Otherwise Spark would shuffle all texts.
+            hashes = F.broadcast(hashes)
         return docs.join(hashes, "text_hash", "left_semi").dropDuplicates(["text_hash"]).select("text") \
             .mapInArrow(partial(_shingles, width=width), "node long, shingles binary").dropDuplicates(["node"])
 
