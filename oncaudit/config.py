@@ -145,6 +145,8 @@ class AuditConfig:
     comment_item: int = 4400000812340108
     lookback_days: int = 45
     lookahead_days: int = 1
+    # Unreadable yes/no and score text gives NULL instead of failing the run.
+    lenient_text: bool = False
     specialty_rules: tuple[tuple[str, str, str], ...] = SPECIALTY_RULES
     bands: tuple[tuple[str, int, int], ...] = (
         ("Stresslvl_0_4", 0, 4),

@@ -3,7 +3,7 @@
 Answers arrive as free text.  The audit compares text with configured
 literals ignoring case and trailing spaces, converts score and yes/no text
 to integers, and fails loudly on text it cannot convert rather than
-silently dropping it.  All helpers are built-in Spark expressions, so they
+silently dropping it, unless asked to be lenient.  All helpers are built-in Spark expressions, so they
 stay inside whole-stage code generation.
 """
 
@@ -35,27 +35,29 @@ def text_match_folded(c: ColumnOrName, literal: str) -> Column:
     return fold(c) == F.lit(literal.lower().rstrip(" "))
 
 
-def text_to_int(c: ColumnOrName, what: str = "answer") -> Column:
+def text_to_int(c: ColumnOrName, what: str = "answer", lenient: bool = False) -> Column:
     """Integer value of text: blank is 0, integer text its value, NULL NULL.
 
-    Any other text raises an error that fails the query, naming the text.
+    Any other text, and a number too large for an int, raises an error that fails
+    the query, naming the text; with ``lenient`` it gives NULL instead.
     """
     c = _col(c)
-    return (F.when(c.isNull(), F.lit(None).cast("int"))
-            .when(F.trim(c) == "", F.lit(0))
-            .when(c.rlike(INTEGER_TEXT), F.trim(c).cast("int"))
-            .otherwise(F.raise_error(
-                F.concat(F.lit(f"{what} is not integer text: '"), c, F.lit("'"))))
-            .cast("int"))
+    value = (F.when(c.isNull(), F.lit(None).cast("int"))
+             .when(F.trim(c) == "", F.lit(0))
+             .when(c.rlike(INTEGER_TEXT), F.trim(c).try_cast("int") if lenient else F.trim(c).cast("int")))
+    if not lenient:
+        value = value.otherwise(F.raise_error(
+            F.concat(F.lit(f"{what} is not integer text: '"), c, F.lit("'"))))
+    return value.cast("int")
 
 
-def decode_yes_no(c: ColumnOrName, what: str = "answer") -> Column:
+def decode_yes_no(c: ColumnOrName, what: str = "answer", lenient: bool = False) -> Column:
     """'yes' is 1 and 'no' 0 (ignoring case and trailing spaces), else as :func:`text_to_int`."""
     c = _col(c)
     f = fold(c)
     return (F.when(f == "yes", F.lit(1))
             .when(f == "no", F.lit(0))
-            .otherwise(text_to_int(c, what))
+            .otherwise(text_to_int(c, what, lenient))
             .cast("int"))
 
 

@@ -38,7 +38,7 @@ from oncaudit.operators.eav import (
     CHART, NAMED, all_answers, document_links, list_answers, text_answers,
 )
 from oncaudit.operators.firsts import first_per_group
-from oncaudit.operators.joins import left_join_chain
+from oncaudit.operators.joins import left_join_chain, split_null_keys, with_null_columns
 from oncaudit.operators.pivot import pivot_any
 from oncaudit.operators.windows import day_window_sums
 from oncaudit.sources.tables import Sources
@@ -204,44 +204,6 @@ class Audit:
         return self._keep(all_answers(dl, self.src.list_values, self.src.observations,
                                       (cfg.comment_item,)))
 
-    def _cohort_join_answers(self) -> DataFrame:
-        rows = self.cohort.select("visit_id", *V5)
-        return rows.join(self.answers.drop("client_id", "admit_ts"), on="visit_id", how="inner")
-
-    @cached_property
-    def visit_answers(self) -> DataFrame:
-        """Answers of cohort rows that have a visit number.
-
-        Rows without a visit number are kept apart (:attr:`unnumbered_answers`),
-        since hashing them by visit number would send them all to one task.
-        """
-        j = self._cohort_join_answers().filter(F.col("visit_number").isNotNull())
-        return self._keep(j)
-
-    @cached_property
-    def unnumbered_answers(self) -> DataFrame:
-        """Answers of cohort rows whose visit number is NULL."""
-        return self._cohort_join_answers().filter(F.col("visit_number").isNull())
-
-    def _per_visit(self, build, item: int, rule: str, numbered_only: bool = False) -> DataFrame:
-        """``build`` applied to one item's answers of the cohort rows.
-
-        With shared stages, numbered and unnumbered rows are built apart and
-        unioned: their visit-field groups never overlap, so the union keeps
-        every group whole.  ``numbered_only`` skips the unnumbered rows,
-        which never match a visit-number join.
-        """
-        if not self.shared:
-            return build(self.cohort_answers(item, rule))
-        sel = (F.col("item_id") == item) & F.col(rule)
-        # One shuffle by visit number per item: the grouping by visit fields,
-        # the distinct values per visit number and the joins on it then run
-        # inside those partitions.  The items' volumes add up to one pass.
-        numbered = build(self.visit_answers.filter(sel).repartition("visit_number"))
-        if numbered_only:
-            return numbered
-        return numbered.unionByName(build(self.unnumbered_answers.filter(sel)))
-
     def item_answers(self, item: int, rule: str) -> DataFrame:
         """Per-visit answers of one item, reached by ``rule``."""
         if self.shared:
@@ -254,70 +216,83 @@ class Audit:
 
     def cohort_answers(self, item: int, rule: str) -> DataFrame:
         """Answers of one item joined to the cohort rows (bag) of their visit."""
-        if self.shared:
-            sel = (F.col("item_id") == item) & F.col(rule)
-            return self.visit_answers.filter(sel).unionByName(self.unnumbered_answers.filter(sel))
         rows = self.cohort.select("visit_id", *V5)
-        a = self.item_answers(item, rule).drop("client_id")
-        return rows.join(a, on="visit_id", how="inner")
+        return rows.join(self.item_answers(item, rule).drop("client_id", "admit_ts"), on="visit_id", how="inner")
 
     # -- per-visit results ---------------------------------------------------
-    @staticmethod
-    def _scores_of(a: DataFrame) -> DataFrame:
-        return a.select(*V5, "document_name", "created_ts",
-                        F.rtrim("answer").alias("score")).distinct()
-
-    def scores(self, numbered_only: bool = False) -> DataFrame:
-        return self._per_visit(self._scores_of, self.cfg.score_item, NAMED, numbered_only)
-
     @cached_property
     def distress_scores(self) -> DataFrame:
         """Distinct (visit fields, document name, creation time, score) rows."""
-        return self.scores()
+        a = self.cohort_answers(self.cfg.score_item, NAMED)
+        return a.select(*V5, "document_name", "created_ts", F.rtrim("answer").alias("score")).distinct()
 
-    def checklist(self, name: str, numbered_only: bool = False) -> DataFrame:
+    def checklist(self, name: str) -> DataFrame:
         """0/1 cell per label and the total, per visit with any answer."""
         ch: Checklist = self.cfg.checklist(name)
         cells = [(lab.lower().rstrip(" "), col) for lab, col in ch.cells]
         counted = [c for _, c in ch.cells[: len(ch.labels)]]
+        p = pivot_any(self.cohort_answers(ch.item_id, ch.rule), V5, fold("answer"), cells)
+        return p.select(*V5, row_total(counted).cast("int").alias(ch.total_column), *[c for _, c in ch.cells])
 
-        def build(a: DataFrame) -> DataFrame:
-            p = pivot_any(a, V5, fold("answer"), cells)
-            return p.select(*V5, row_total(counted).cast("int").alias(ch.total_column),
-                            *[c for _, c in ch.cells])
-        return self._per_visit(build, ch.item_id, ch.rule, numbered_only)
-
-    def attestations(self, numbered_only: bool = False) -> DataFrame:
-        def build(a: DataFrame) -> DataFrame:
-            return a.groupBy(*V5).agg(
-                F.max(decode_yes_no("answer", "attestation answer")).cast("int").alias("attested"))
-        return self._per_visit(build, self.cfg.attestation_item, NAMED, numbered_only)
+    def _decoded(self, what: str) -> Column:
+        return decode_yes_no("answer", f"{what} answer", self.cfg.lenient_text)
 
     @cached_property
     def attestation(self) -> DataFrame:
         """Highest decoded answer to 'screened in the last 45 days?' per visit."""
-        return self.attestations()
-
-    def declines(self, numbered_only: bool = False) -> DataFrame:
-        def build(a: DataFrame) -> DataFrame:
-            return a.select(*V5, decode_yes_no("answer", "declined answer").alias("declined")).distinct()
-        return self._per_visit(build, self.cfg.declined_item, NAMED, numbered_only)
+        return self.cohort_answers(self.cfg.attestation_item, NAMED).groupBy(*V5).agg(
+            F.max(self._decoded("attestation")).cast("int").alias("attested"))
 
     @cached_property
     def declined(self) -> DataFrame:
         """Distinct decoded answers to 'declined screening' per visit."""
-        return self.declines()
-
-    def comment_rows(self, numbered_only: bool = False) -> DataFrame:
-        def build(a: DataFrame) -> DataFrame:
-            return a.select(*V5, "document_name", "created_ts",
-                            F.col("answer").alias("comment")).distinct()
-        return self._per_visit(build, self.cfg.comment_item, CHART, numbered_only)
+        return self.cohort_answers(self.cfg.declined_item, NAMED).select(
+            *V5, self._decoded("declined").alias("declined")).distinct()
 
     @cached_property
     def comments(self) -> DataFrame:
         """Distinct (visit fields, document name, creation time, comment) rows."""
-        return self.comment_rows()
+        return self.cohort_answers(self.cfg.comment_item, CHART).select(
+            *V5, "document_name", "created_ts", F.col("answer").alias("comment")).distinct()
+
+    @cached_property
+    def visit_results(self) -> DataFrame:
+        """Per visit number, the distinct values of each result, as lists.
+
+        Answers are grouped once for all questions: first by visit fields, which
+        the highest attestation and the ticked labels belong to, then by visit
+        number, which holds one such group as a rule.  Columns: ``VisitNumber``,
+        ``scores``, ``attested``, ``declined``, ``comments`` and, for each checklist,
+        the lists of labels ticked together.  A question without answers has an
+        empty list.
+        """
+        cfg = self.cfg
+        item = F.col("item_id")
+        yes_no = F.when(item == cfg.attestation_item, self._decoded("attestation")) \
+            .when(item == cfg.declined_item, self._decoded("declined"))
+        folded = item.isin([ch.item_id for ch in self.checklists])
+        text = F.when(item == cfg.score_item, F.rtrim("answer")).when(folded, fold("answer")) \
+            .when(item == cfg.comment_item, F.col("answer"))
+        rows = self.cohort.filter(F.col("visit_number").isNotNull()).select("visit_id", *V5) \
+            .join(self.answers.select("visit_id", "item_id", "answer"), "visit_id") \
+            .select(*V5, F.struct("item_id", text.alias("text"), yes_no.alias("number")).alias("answer"))
+        # Both groupings run inside the partitions of this one shuffle.
+        groups = rows.repartition("visit_number").groupBy(*V5).agg(F.collect_set("answer").alias("all"))
+
+        def of(question: int, field: str) -> Column:
+            return F.transform(F.filter("all", lambda x: x["item_id"] == question), lambda x: x[field])
+
+        lists = {"scores": of(cfg.score_item, "text"), "declined": of(cfg.declined_item, "number"),
+                 "comments": of(cfg.comment_item, "text")}
+        attested = of(cfg.attestation_item, "number")
+        lists["attested"] = F.when(F.size(attested) > 0, F.array(F.array_max(attested))).otherwise(F.array().cast("array<int>"))
+        for ch in self.checklists:
+            labels = F.array(*[F.lit(lab.lower().rstrip(" ")) for lab in ch.all_labels])
+            ticked = of(ch.item_id, "text")
+            lists[ch.name] = F.when(F.size(ticked) > 0, F.array(F.array_sort(F.array_intersect(ticked, labels)))) \
+                .otherwise(F.array().cast("array<array<string>>"))
+        return groups.select(F.col("visit_number").alias("VisitNumber"), *[c.alias(n) for n, c in lists.items()]) \
+            .groupBy("VisitNumber").agg(*[F.array_distinct(F.flatten(F.collect_list(n))).alias(n) for n in lists])
 
     # -- per-patient results -------------------------------------------------
     @cached_property
@@ -409,9 +384,9 @@ class Audit:
         """Distinct combinations of each visit's results, keyed by visit number.
 
         Every per-visit result attaches by visit number and every per-patient
-        one by mrn (the first screen only at its own clinic).  Each result is
-        reduced to its distinct values per visit number before joining, so
-        the join yields the distinct combinations directly.
+        one by mrn (the first screen only at its own clinic).  One join brings
+        the lists of a visit's distinct values; spreading each list over rows
+        yields the distinct combinations directly.
         """
         c = self.cohort
         w = c.select(
@@ -431,25 +406,21 @@ class Audit:
             F.when(at_clinic, F.col("first_specialty")).alias("FirstEncounterSpecialty"),
             F.when(at_clinic, F.col("first_score")).alias("FirstScreen"))
 
-        # Shuffle the spine once by visit number; the parts below derive from
-        # answers already partitioned that way, so the joins need no exchange
-        # and the distinct runs within partitions.
-        w = w.repartition("VisitNumber").distinct()
-
-        def by_vn(df: DataFrame, *cols: Column) -> DataFrame:
-            return df.select(F.col("visit_number").alias("VisitNumber"), *cols).distinct()
-
-        # Rows without a visit number never match these joins; leave them out.
-        parts = [
-            by_vn(self.scores(True), F.col("score").alias("StressLvl")),
-            by_vn(self.attestations(True), F.col("attested").alias("ScreenedInLast45Days")),
-            by_vn(self.declines(True), F.col("declined").alias("StressRefused")),
-        ]
+        # Rows without a visit number have no results to join; hashed by it, they would all go to one task.
+        numbered, unnumbered = split_null_keys(w, ["VisitNumber"])
+        s = numbered.repartition("VisitNumber").distinct().join(self.visit_results, "VisitNumber", "left") \
+            .unionByName(with_null_columns(unnumbered.distinct(), self.visit_results))
+        named = {"scores": "StressLvl", "attested": "ScreenedInLast45Days", "declined": "StressRefused",
+                 "comments": "Distress_Screening_Comment"}
+        for name in [*named, *[ch.name for ch in self.checklists]]:
+            s = s.withColumn(name, F.explode_outer(name))
+        cells = {}
         for ch in self.checklists:
-            parts.append(by_vn(self.checklist(ch.name, True), *[F.col(x) for x in ch.columns]))
-        if self.has_comments:
-            parts.append(by_vn(self.comment_rows(True), F.col("comment").alias("Distress_Screening_Comment")))
-        s = left_join_chain(w, "VisitNumber", parts)
+            for lab, col in ch.cells:
+                cells[col] = F.array_contains(ch.name, lab.lower().rstrip(" ")).cast("int")
+        s = s.withColumnsRenamed(named).withColumns(cells)
+        s = s.withColumns({ch.total_column: row_total([c for _, c in ch.cells[:len(ch.labels)]]).cast("int")
+                           for ch in self.checklists})
 
         screened = (F.coalesce(F.col("StressLvlCNT") > 0, F.lit(False))
                     | F.coalesce(F.col("ScreenedInLast45Days") == 1, F.lit(False))
