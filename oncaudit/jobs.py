@@ -10,10 +10,12 @@ configuration (see :mod:`oncaudit.config`).  Jobs that keep state
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oncaudit.config import DEFAULT_CONFIG
-from oncaudit.plans import analytics, identity, quality, steps
+from oncaudit.plans import analytics, delivery, follow_up, history, identity, quality, research, restatement, steps
 from oncaudit.plans.audit import Audit
 from oncaudit.sources import job_dir, load_sources, scan_sources as _scan
 
@@ -156,6 +158,31 @@ duplicate_answer_rows = _step(quality.duplicate_answer_rows)
 answer_client_mismatch = _step(quality.answer_client_mismatch)
 patient_identity_components = _step(identity.patient_identity_components)
 screening_episodes = _step(identity.screening_episodes)
+severe_distress_follow_up = _step(follow_up.severe_distress_follow_up)
+time_to_next_screen = _step(follow_up.time_to_next_screen)
+care_pathways = _step(follow_up.care_pathways)
+late_documentation_restatement = _step(restatement.late_documentation_restatement)
+
+
+def report_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivers the report of each month of the default year, and shows that a missing date gives none."""
+    start, end = DEFAULT_CONFIG.start, DEFAULT_CONFIG.end
+    periods = [*delivery.months(start.year), (None, end), (start, None)]
+    path = job_dir(spark, "report_sink", source_dir) + "/reports"
+    return delivery.deliver_reports(_src(spark, source_dir), periods, path, DEFAULT_CONFIG)
+
+
+def visit_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity periods of the screening answers of each visit of 2023-2025, brought up to date by every run."""
+    cfg = DEFAULT_CONFIG.with_period(dt.date(2023, 1, 1), dt.date(2025, 12, 31))
+    path = job_dir(spark, "visit_status_history", source_dir)
+    return history.update_status_history(_src(spark, source_dir), path, cfg)
+
+
+def deidentified_screening_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits with scores and problems under patient codes that last from run to run."""
+    path = job_dir(spark, "deidentified_screening_extract", source_dir) + "/patient_codes"
+    return research.deidentified_screening_extract(_src(spark, source_dir), path, DEFAULT_CONFIG)
 
 
 def source_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,7 +234,6 @@ def streaming_answer_quarantine(spark: SparkSession, source_dir: str) -> DataFra
 
 def visit_screening_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """One status row per visit of 2023-2025, merged batch by batch as records arrive."""
-    import datetime as dt
     from oncaudit.streaming.upsert import upsert_visit_status
     cfg = DEFAULT_CONFIG.with_period(dt.date(2023, 1, 1), dt.date(2025, 12, 31))
     path = job_dir(spark, "visit_screening_status_upsert", source_dir)

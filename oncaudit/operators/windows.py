@@ -4,7 +4,7 @@ Both work per entity (a patient's visits, a user's events) on a time line.
 Counting is done on per-day totals, so its cost follows the number of
 (entity, day) pairs and never the square of one entity's rows; a very
 active entity therefore needs no special care.  Pairing emits exactly the
-pairs asked for, joined on (entity, time bucket) so that one entity's rows
+pairs asked for, joined on (entity, day) so that one entity's rows
 are spread over many tasks.
 """
 
@@ -47,28 +47,40 @@ def day_window_sums(events: DataFrame, anchors: DataFrame, entity: str, ts: str,
         .filter(F.col("_anchor") & (F.col("_events") > 0)).drop("_anchor", "_events")
 
 
+def day_window_least(events: DataFrame, anchors: DataFrame, entity: str, ts: str, value: str,
+                     before_days: int, after_days: int) -> DataFrame:
+    """Per (entity, anchor date): the least ``value`` of the events in its window.
+
+    Windows and inputs are as in :func:`day_window_sums`.
+    """
+    day = F.to_date(F.col(ts))
+    at_midnight = F.col(ts) == day.cast("timestamp_ntz")
+    per_day = events.filter(F.col(ts).isNotNull() & F.col(entity).isNotNull()).groupBy(entity, day.alias("anchor_date")) \
+        .agg(F.lit(False).alias("_anchor"), F.min(value).alias("_all"), F.min(F.when(at_midnight, F.col(value))).alias("_mid"))
+    marks = anchors.select(entity, "anchor_date").dropna().distinct().select(
+        "*", F.lit(True).alias("_anchor"), *[F.lit(None).alias(c) for c in ("_all", "_mid")])
+    line = Window.partitionBy(entity).orderBy(F.unix_date("anchor_date"))
+    least = F.least(F.min("_all").over(line.rangeBetween(-before_days, after_days - 1)),
+                    F.min("_mid").over(line.rangeBetween(after_days, after_days)))
+    return per_day.unionByName(marks).select(entity, "anchor_date", "_anchor", least.alias(value)) \
+        .filter(F.col("_anchor") & F.col(value).isNotNull()).drop("_anchor")
+
+
 def range_pairs(anchors: DataFrame, history: DataFrame, entity: str,
                 anchor_date: str, history_ts: str,
                 before_days: int, after_days: int) -> DataFrame:
     """Pairs (anchor row, history row) of one entity within the anchor's window.
 
     The window is as in :func:`day_window_sums`.  Rows are joined on the
-    entity and a time bucket of ``before_days + after_days`` days; each
-    anchor joins the buckets its window overlaps, then the exact bounds are
-    applied.  Columns of both inputs are kept; names must not clash except
+    entity and the day; each anchor joins the days its window touches, so a very
+    active entity is spread over all its days, then the exact bounds are applied.  Columns of both inputs are kept; names must not clash except
     for ``entity``.
     """
-    width = before_days + after_days
-    epoch = F.lit("1970-01-01").cast("date")
-    hb = F.floor(F.datediff(F.to_date(F.col(history_ts)), epoch) / width)
-    h = history.filter(F.col(history_ts).isNotNull()).withColumn("_bucket", hb.cast("long"))
+    h = history.filter(F.col(history_ts).isNotNull()).withColumn("_day", F.to_date(F.col(history_ts)))
     lo = F.date_add(F.col(anchor_date), -before_days)
     hi = F.date_add(F.col(anchor_date), after_days)
-    lo_b = F.floor(F.datediff(lo, epoch) / width).cast("long")
-    hi_b = F.floor(F.datediff(hi, epoch) / width).cast("long")
-    a = anchors.filter(F.col(anchor_date).isNotNull()).withColumn(
-        "_bucket", F.explode(F.sequence(lo_b, hi_b)))
+    a = anchors.filter(F.col(anchor_date).isNotNull()).withColumn("_day", F.explode(F.sequence(lo, hi)))
     a = a.withColumn("_lo", lo.cast("timestamp_ntz")).withColumn("_hi", hi.cast("timestamp_ntz"))
-    joined = a.join(h, on=[entity, "_bucket"], how="inner")
+    joined = a.join(h, on=[entity, "_day"], how="inner")
     joined = joined.filter(F.col(history_ts).between(F.col("_lo"), F.col("_hi")))
-    return joined.drop("_bucket", "_lo", "_hi")
+    return joined.drop("_day", "_lo", "_hi")

@@ -122,6 +122,13 @@ class Audit:
         self._persisted.append(df)
         return df
 
+    def within(self, start: dt.date, end: dt.date) -> "Audit":
+        """The audit of a part of this one's period, from the same cohort and answers."""
+        part = Audit(self.src, self.cfg.with_period(start, end), self.shared, self.materialize, self.items)
+        part.cohort = self.cohort.filter(period_filter("admit_ts", start, end))
+        part.answers = self.answers.filter(period_filter("admit_ts", *part.history_period))
+        return part
+
     def release(self) -> None:
         """Free every persisted stage."""
         for df in self._persisted:
@@ -161,6 +168,12 @@ class Audit:
         return self._keep(out)
 
     # -- questionnaire answers ---------------------------------------------
+    @property
+    def history_period(self) -> tuple[dt.date, dt.date]:
+        """First and last day that a lookback window of the period can touch."""
+        return (self.cfg.start - dt.timedelta(days=self.cfg.lookback_days),
+                self.cfg.end + dt.timedelta(days=self.cfg.lookahead_days))
+
     @cached_property
     def history(self) -> DataFrame:
         """Eligible visits that can fall in a lookback window of a cohort visit.
@@ -168,10 +181,7 @@ class Audit:
         Any eligible visit admitted from the lookback margin before the
         period to one day after its last window end; no lookup tables.
         """
-        cfg = self.cfg
-        lo = cfg.start - dt.timedelta(days=cfg.lookback_days)
-        hi = cfg.end + dt.timedelta(days=cfg.lookahead_days)
-        return eligible_visits(self.src.visits, cfg).filter(period_filter("admit_ts", lo, hi))
+        return eligible_visits(self.src.visits, self.cfg).filter(period_filter("admit_ts", *self.history_period))
 
     def _visit_keys(self, visits: DataFrame) -> DataFrame:
         cfg = self.cfg

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -32,6 +32,12 @@ def work_dir(spark: SparkSession) -> str:
     return base
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, from which later plans read it."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # Version of the layout of job state (stream checkpoints, upsert versions).
 # A new layout gets new folders, so a job never resumes from state it cannot read.
 STATE_LAYOUT = 3
