@@ -96,13 +96,18 @@ def stitch(encoder: ByteEncoder, chunks: Sequence[tuple[int, str, np.ndarray, np
     return b"".join(out)
 
 
-def _encode(batches, ranks):
+def _encode(batches, ranks, checked: bool):
     encoder = _encoder(ranks.value)
     for batch in batches:
         for lo in range(0, len(batch), BATCH):
             part = batch.slice(lo, BATCH)
-            ids = [encoder.encode(t or "") for t in part.column("_text").to_pylist()]
-            yield part.drop_columns(["_text"]).append_column("token_ids", pa.array(ids, pa.binary()))
+            texts = [t or "" for t in part.column("_text").to_pylist()]
+            ids = [encoder.encode(t) for t in texts]
+            out = part.drop_columns(["_text"]).append_column("token_ids", pa.array(ids, pa.binary()))
+            if checked:
+                same = [encoder.decode(i) == t.encode() for i, t in zip(ids, texts)]
+                out = out.append_column("lossless", pa.array(same, pa.bool_()))
+            yield out
 
 
 def _pieces(batches, ranks):
@@ -114,11 +119,16 @@ def _pieces(batches, ranks):
         yield batch
 
 
-def _joined(table: pa.Table, ranks, keep: Sequence[str]) -> pa.Table:
+def _joined(table: pa.Table, ranks, keep: Sequence[str], checked: bool) -> pa.Table:
     rows = table.select(["_at", "_text", "starts", "before", "ids"]).sort_by("_at").to_pylist()
     ids = stitch(_encoder(ranks.value), [
         (r["_at"], r["_text"], np.frombuffer(r["starts"], np.int64), np.frombuffer(r["before"], np.int64), r["ids"]) for r in rows])
-    return table.select(list(keep))[:1].append_column("token_ids", pa.array([ids], pa.binary()))
+    out = table.select(list(keep))[:1].append_column("token_ids", pa.array([ids], pa.binary()))
+    if checked:
+        ends = [r["_at"] for r in rows[1:]] + [None]
+        text = "".join(r["_text"][:end and end - r["_at"]] for r, end in zip(rows, ends))
+        out = out.append_column("lossless", pa.array([_encoder(ranks.value).decode(ids) == text.encode()], pa.bool_()))
+    return out
 
 
 def _decode(batches, ranks):
@@ -133,24 +143,27 @@ def _schema(rows: DataFrame, *more: str) -> str:
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields), *more])
 
 
-def encode(docs: DataFrame, ranks: bytes, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, keep: Sequence[str] = ("doc_id",), text_col: str = "text",
+           checked: bool = False) -> DataFrame:
     """The columns ``keep`` and ``token_ids``, each text's ids as little-endian 32-bit integers.
 
-    ``ranks`` is the content of a rank file: a token in base64 and its id on each line.
+    With ``checked``, the ids are decoded again at once and ``lossless`` tells
+    whether that gives the text.  ``ranks`` is the content of a rank file: a token in base64 and its id on each line.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
     kept = rows.drop("_text")
     names = kept.columns
+    made = ["token_ids binary", "lossless boolean"][:1 + checked]
     long_ = F.length("_text") > CHUNK
-    short = rows.filter(~F.coalesce(long_, F.lit(False))).mapInArrow(lambda b: _encode(b, shared), _schema(kept, "token_ids binary"))
+    short = rows.filter(~F.coalesce(long_, F.lit(False))).mapInArrow(lambda b: _encode(b, shared, checked), _schema(kept, *made))
     chunks = rows.filter(long_).withColumn("_row", F.monotonically_increasing_id()) \
         .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length("_text") - 1, F.lit(CHUNK)))) \
         .withColumn("_last", F.col("_at") + CHUNK + OVERLAP >= F.length("_text")) \
         .withColumn("_text", F.substring("_text", F.col("_at") + 1, F.lit(CHUNK + OVERLAP))) \
         .repartition("_row", "_at")
     stitched = chunks.mapInArrow(lambda b: _pieces(b, shared), _schema(chunks, "starts binary", "before binary", "ids binary")) \
-        .groupBy("_row").applyInArrow(lambda t: _joined(t, shared, names), _schema(kept, "token_ids binary"))
+        .groupBy("_row").applyInArrow(lambda t: _joined(t, shared, names, checked), _schema(kept, *made))
     return short.unionByName(stitched)
 
 

@@ -2,8 +2,9 @@
 
 For each language a suffix automaton of some labelled text recognises every
 substring of it.  A new text is cut from left to right into the longest
-phrases that the automaton knows; the language that needs the fewest phrases
-wins, which is the cross-entropy estimate of Ziv and Merhav.  The automata are
+phrases that the automaton knows; the language that needs the fewest phrases,
+each weighted by the logarithm of the labelled text's length, wins, which is the
+cross-entropy estimate of Ziv and Merhav.  The automata are
 kept as transition tables, and all texts of a slice walk through them in step,
 in segments of fixed length, so whole texts are parsed at numpy's speed and a
 very long text costs no more memory than many short ones.
@@ -31,7 +32,7 @@ from oncaudit.llm.words import slices
 UNKNOWN = "und"
 TRAINING_CHARS = 16_000  # labelled text per language
 TRAINING_DOCS = 80  # documents per language that it is taken from, about
-PASSAGE_CHARS = 300  # most that one of them gives
+PASSAGE_CHARS = 300  # most that one of them gives, unless the language has too few documents
 LANGUAGES_MOST = 300
 ALPHABET_MOST = 250
 SEGMENT = 512
@@ -49,7 +50,6 @@ def _letters() -> tuple[np.ndarray, np.ndarray]:
     return np.array([c.isalpha() for c in chars]), lower
 
 
-@lru_cache(maxsize=4)
 def _symbols(alphabet: str) -> np.ndarray:
     """Code points as symbols: 0 for what is no letter, 1 for letters outside the alphabet."""
     letter, lower = _letters()
@@ -63,9 +63,9 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _parsed(text: str, alphabet: str) -> np.ndarray:
+def _parsed(text: str, symbols: np.ndarray) -> np.ndarray:
     """The text's symbols, each run of separators as one."""
-    s = _symbols(alphabet)[_code_points(text)]
+    s = symbols[_code_points(text)]
     return s[(s != 0) | np.concatenate(([False], s[:-1] != 0))] if len(s) else s
 
 
@@ -113,16 +113,22 @@ def suffix_automaton(symbols: Sequence[int], width: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Transition tables of all languages, one after the other."""
+    """Transition tables of all languages, one after the other.
+
+    ``symbols`` has the symbol of every code point, and ``bits`` what a phrase costs
+    in each language: a longer labelled text has more places for a phrase to be.
+    """
 
     languages: list[str]
-    alphabet: str
+    symbols: np.ndarray
+    width: int
     table: np.ndarray
     roots: np.ndarray
+    bits: np.ndarray
 
     def phrases(self, parts: list[np.ndarray]) -> np.ndarray:
         """Phrases that each text needs (columns) in each language (rows)."""
-        width = len(self.alphabet) + 3
+        width = self.width
         pad = width - 1
         counts = [-(-len(p) // SEGMENT) for p in parts]
         owner = np.repeat(np.arange(len(parts)), counts)
@@ -163,14 +169,17 @@ def train(texts: dict[str, str]) -> LanguageModel:
         points = lower[_code_points(text)]
         seen.update(map(chr, points[letter[points]].tolist()))
     alphabet = "".join(sorted(c for c, _ in seen.most_common(ALPHABET_MOST)))
-    width, tables, roots, size = len(alphabet) + 3, [], [], 0
+    symbols = _symbols(alphabet)
+    width, tables, roots, bits, size = len(alphabet) + 3, [], [], [], 0
     for lang in languages:
-        t = suffix_automaton(_parsed(texts[lang], alphabet).tolist(), width)
+        learned = _parsed(texts[lang], symbols)
+        t = suffix_automaton(learned.tolist(), width)
         tables.append(t + 2 * size)
+        bits.append(np.log2(len(learned) + 2))
         roots.append(size)
         size += len(t)
     table = np.concatenate(tables).reshape(-1) if tables else np.zeros(0, np.int32)
-    return LanguageModel(languages, alphabet, table, np.array(roots, np.int64))
+    return LanguageModel(languages, symbols, width, table, np.array(roots, np.int64), np.array(bits))
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -187,8 +196,13 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
     # Twice as many as are used, as hashes and estimated counts vary.
     highest = {r["lang"]: int(2 * TRAINING_DOCS / r["texts"] * 2**64) - 2**63 if r["texts"] > 2 * TRAINING_DOCS
                else 2**63 - 1 for r in counts}
-    sample = rows.filter(F.col("at") <= F.create_map(*[c for lang, at in highest.items() for c in (F.lit(lang), F.lit(at).cast("long"))])[F.col("lang")]) \
-        .groupBy("lang", "at").agg(F.min(F.substring("text", 1, PASSAGE_CHARS)).alias("text"))
+    share = {r["lang"]: max(PASSAGE_CHARS, 2 * TRAINING_CHARS // max(1, r["texts"])) for r in counts}
+
+    def of_language(values: dict[str, int]) -> Column:
+        return F.create_map(*[c for lang, v in values.items() for c in (F.lit(lang), F.lit(v).cast("long"))])[F.col("lang")]
+
+    sample = rows.filter(F.col("at") <= of_language(highest)) \
+        .groupBy("lang", "at").agg(F.min(F.substring("text", F.lit(1), of_language(share).cast("int"))).alias("text"))
     texts: dict[str, str] = {}
     for r in sorted(sample.collect(), key=lambda r: (r["lang"], r["at"])):
         if len(texts.get(r["lang"], "")) < TRAINING_CHARS:
@@ -201,12 +215,12 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], list[floa
     langs: list[str] = []
     scores: list[float] = []
     for lo, hi in slices(texts, SLICE_BYTES):
-        parts = [_parsed(t or "", model.alphabet) for t in texts.slice(lo, hi - lo).to_pylist()]
+        parts = [_parsed(t or "", model.symbols) for t in texts.slice(lo, hi - lo).to_pylist()]
         if not model.languages:
             langs += [UNKNOWN] * len(parts)
             scores += [0.0] * len(parts)
             continue
-        phrases = model.phrases(parts)
+        phrases = model.phrases(parts) * model.bits[:, None]
         best = phrases.argmin(axis=0)
         least = np.sort(phrases, axis=0)[:2]
         for i, p in enumerate(parts):
@@ -236,20 +250,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(run, f"{fields}, lang_pred string, score double")
 
 
-def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, all columns as they are.
+def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a language; where ``lang_col`` is NULL, it gets that language.
 
-    Without labelled text to learn from, every text with a letter stays.
+    Without labelled text to learn from, every text with a letter stays as it is.
     """
-    shared, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
-
-    def run(batches):
-        for batch in batches:
-            texts = batch.column(column)
-            if shared.value.languages:
-                keep = [lang != UNKNOWN for lang in predict(shared.value, texts)[0]]
-            else:
-                keep = [any(map(str.isalpha, t.as_py() or "")) for t in texts]
-            yield batch.filter(pa.array(keep, pa.bool_()))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    return docs.mapInArrow(run, docs.schema)
+    def named(texts: pa.Array) -> pa.Array:
+        if shared.value.languages:
+            return pa.array(predict(shared.value, texts)[0], pa.string())
+        return pa.array([None if any(map(str.isalpha, t.as_py() or "")) else UNKNOWN for t in texts], pa.string())
+
+    # Only the language comes back from Python. Spark would otherwise ask twice, to filter and to fill in.
+    language = F.arrow_udf(named, "string").asNondeterministic()
+    found = docs.select(F.struct(*docs.columns).alias("_row"), language(F.col(text_col)).alias("_language")) \
+        .filter(~F.col("_language").eqNullSafe(UNKNOWN))
+    return found.select(*[
+        (F.coalesce(f"_row.`{c}`", F.col("_language")) if c == lang_col else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])

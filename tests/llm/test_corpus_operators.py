@@ -214,7 +214,7 @@ def test_suffix_automaton_finds_the_longest_phrases():
         while end < len(other) and other[at:end + 1] in text:
             end += 1
         phrases, at = phrases + 1, end
-    assert model.phrases([language._parsed(other, model.alphabet)])[0, 0] == phrases
+    assert model.phrases([language._parsed(other, model.symbols)])[0, 0] == phrases
 
 
 def test_benchmark_passages_are_found_with_words_exchanged(spark, empty):
@@ -299,3 +299,28 @@ def test_a_loose_family_is_one_component(spark):
             smallest[a] = smallest[b] = min(smallest[a], smallest[b])
     found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(smallest))
+
+
+def test_a_language_with_little_text_is_recognised():
+    rng = random.Random(6)
+
+    def prose(letters, n):
+        return " ".join("".join(rng.choice(letters) for _ in range(3)) for _ in range(n))
+    common, rare = ["ba", "ne", "ri", "so", "tu"], ["ba", "ne", "ri", "sa", "to"]
+    model = language.train({"common": prose(common, 2300), "rare": prose(rare, 130)})
+    for letters, name in ((common, "common"), (rare, "rare")):
+        langs, _ = language.predict(model, pa.array([prose(letters, 25) for _ in range(100)]))
+        assert langs.count(name) >= 95
+
+
+def test_encoding_can_check_itself(docs, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "CHUNK", 50)
+    got = byte_pairs.encode(docs, tokenizer_file(BYTE_RANKS), checked=True).collect()
+    assert len(got) == len(corpus()) and all(r.lossless for r in got)
+
+
+def test_missing_languages_are_filled_in(spark):
+    rows = [("the house and the garden " * 3, "en")] * 3 + [("das haus und der garten " * 3, "de"), ("der garten und das haus", None), ("12", None)]
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "text string, lang string, _language int")
+    got = {r[2]: r[1] for r in language.with_language(df, language.fit(df)).collect()}
+    assert got == {0: "en", 1: "en", 2: "en", 3: "de", 4: "de"}
