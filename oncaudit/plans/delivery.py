@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from oncaudit.plans.audit import Audit
 from oncaudit.sources.tables import Sources
 from oncaudit.sources.versions import read_version, save_version
 
+AT_A_TIME = 4  # periods whose reports are made at once
+
 Period = tuple[dt.date | None, dt.date | None]
 
 
@@ -45,10 +49,15 @@ def deliver_reports(src: Sources, periods: Sequence[Period], path: str, cfg: Aud
     stored = None
     if dated:
         audit = Audit(src, cfg.with_period(min(s for s, _ in dated), max(e for _, e in dated)))
-        for start, end in dated:
-            rows = save_version(audit.within(start, end).report, report_path(path, start, end)) \
-                .select(F.lit(start).alias("period_start"), F.lit(end).alias("period_end"), "VisitNumber", "ScreenMissed")
-            stored = rows if stored is None else stored.unionByName(rows)
+        _ = audit.cohort, audit.answers  # stored once, before the periods share them
+
+        def deliver(period: Period) -> DataFrame:
+            rows = save_version(audit.within(*period).report, report_path(path, *period))
+            return rows.select(*[F.lit(d).alias(n) for d, n in zip(period, ("period_start", "period_end"))], "VisitNumber", "ScreenMissed")
+
+        # Each report is a chain of small jobs, so a few at a time keep the cluster busy.
+        with ThreadPoolExecutor(AT_A_TIME) as pool:
+            stored = reduce(DataFrame.unionByName, pool.map(deliver, dated))
     requests = spark.createDataFrame(periods, "period_start date, period_end date")
     if stored is None:
         return requests.select("*", *[F.lit(0).cast("long").alias(c) for c in ("n_rows", "n_visits", "n_missed")])
