@@ -20,10 +20,9 @@ Jaccard similarity of their sets reaches a threshold.  The join is exact:
   and only blocks that still hold several components are compared further,
   across components.  A family of copies so costs one comparison a member;
   members that differ too much from their pivot meet all others, which for the
-  largest blocks happens in tiles of bounded size.  There each such member is
-  first compared with its nearest few, so that a loose family becomes one
-  component before what is left is compared in full.
-* A comparison begins with the Hamming distance of two short parity sketches.
+  largest blocks happens in tiles of bounded size.  A tile holds the sets
+  themselves and returns only the links that join its components.
+* Any other comparison begins with the Hamming distance of two short parity sketches.
   Only if it allows the pair are the sets themselves fetched and intersected.
 
 Equal sets are one node from the start.  Nulls, empty texts and texts without
@@ -42,6 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from oncaudit.llm.minmax_duplicates import joining_links
 from oncaudit.llm.words import mix, shingle_sets, slices, word_hashes
 from oncaudit.operators.components import compact, link_components
 from oncaudit.sources.workdir import work_dir
@@ -55,8 +55,8 @@ SAMPLE_DOCS = 8_000  # documents among which common shingles are looked for
 SAMPLE_REPEATS = 4  # in so many of them a shingle counts as common
 PARITY_LEAST = 256  # bits of the shortest parity sketch
 JOINED_MOST = 64  # nodes of a block that a plain join compares; larger blocks are compared in tiles
-TILE_NODES = 10_000
-NEAREST = 3  # partners that a member of a large block is compared with before all others
+TILE_NODES = 2_000
+TILE_SHINGLES = 4_000_000
 WANTED_BITS = 23  # a bitmap of so many address bits tells which sets are fetched
 COMMON_MOST = 400_000  # so many of the commonest are kept; only speed depends on it
 
@@ -246,27 +246,11 @@ def _near(batches, percent: int):
         yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= total * (100 - percent)))
 
 
-def _across(table: pa.Table, percent: int, nearest: int | None = None) -> pa.Table:
-    """Pairs of different components in one tile whose parity sketches allow a link.
-
-    With ``nearest``, only so many for each node, those that differ least for their size.
-    """
-    node, component, n = (table.column(c).to_numpy() for c in ("node", "component", "n"))
-    sketches = table.column("parity").to_pylist()
-    shortest = min(map(len, sketches))
-    bits = np.stack([folded(s, shortest) for s in sketches])
-    names, own = np.unique(component, return_inverse=True)
-    # Every pair has an end outside the largest component.
-    outside = np.flatnonzero(own != np.bincount(own).argmax())
-    found = [np.zeros((2, 0), np.int64)]
-    for i in outside.tolist():
-        apart = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
-        near = np.flatnonzero((own != own[i]) & (apart * (100 + percent) <= (n + n[i]) * (100 - percent)))
-        if nearest and len(near) > nearest:
-            near = near[np.argpartition(apart[near] / (n[near] + n[i]), nearest)[:nearest]]
-        found.append(np.sort(np.stack((node[near], np.full(len(near), node[i]))), axis=0))
-    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.table({"a": a, "b": b})
+def _joining(table: pa.Table, percent: int) -> pa.Table:
+    """The links that join the components of one tile, fewer than it has nodes."""
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+    links = joining_links(table.column("node").to_numpy(), table.column("component").to_numpy(), sets, percent)
+    return pa.table({name: pa.array([link[i] for link in links], pa.int64()) for i, name in enumerate("ab")})
 
 
 def _similar(batches, percent: int):
@@ -326,15 +310,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = compact(matches.select("node").distinct()
                        .join(known.select("node", F.col("n_shingles").alias("n"), "parity"), "node").dropDuplicates(["node"]))
 
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        """The shingles of the nodes, from one more pass over the texts."""
+        return compact(texts.mapInArrow(partial(_wanted_sets, width=width, wanted=_bitmap(nodes)), "node long, shingles binary")
+                       .join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+
     def linked(candidates: DataFrame) -> DataFrame:
         """The pairs whose sets reach the threshold."""
         sides = [sketches.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("parity").alias(f"p{c}")) for c in "ab"]
         near = compact(candidates.join(sides[0], "a").join(sides[1], "b")
                        .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
                        .mapInArrow(partial(_near, percent=percent), "a long, b long"))
-        nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = compact(texts.mapInArrow(partial(_wanted_sets, width=width, wanted=_bitmap(nodes)), "node long, shingles binary")
-                       .join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+        sets = sets_of(near.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         return near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a") \
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b") \
             .select("a", "b", "left", "right").mapInArrow(partial(_similar, percent=percent), "a long, b long")
@@ -349,23 +336,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .filter("_lo <> _hi").select("key", "size")
         return compact(placed.join(mixed, "key").join(sketches.select("node", "n"), "node"))
 
-    def in_tiles(entries: DataFrame, nearest: int | None = None) -> DataFrame:
-        """Pairs across the components of large blocks: each node goes into every tile of its row and column."""
-        tiles = F.ceil(F.col("size") / TILE_NODES).cast("int")
-        return entries.filter(F.col("size") > JOINED_MOST).withColumn("i", F.pmod(F.hash("node"), tiles)) \
+    def in_tiles(large: DataFrame) -> DataFrame:
+        """Links across the components of large blocks: each node goes into every tile of its row and column."""
+        totals = large.groupBy("key").agg(F.sum("n").alias("_all"))
+        tiles = F.ceil(F.greatest(F.col("size") / TILE_NODES, F.col("_all") / TILE_SHINGLES)).cast("int")
+        dealt = large.join(totals, "key").withColumn("i", F.pmod(F.hash("node"), tiles)) \
             .withColumn("j", F.explode(F.sequence(F.lit(0), tiles - 1))) \
-            .select("key", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "node", "component", "n") \
-            .join(sketches.select("node", "parity"), "node") \
-            .groupBy("key", "i", "j").applyInArrow(lambda t: _across(t, percent, nearest), "a long, b long")
+            .select("key", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "node", "component")
+        return dealt.join(sets_of(large.select("node").distinct()), "node") \
+            .groupBy("key", "i", "j").applyInArrow(lambda t: _joining(t, percent), "a long, b long")
 
     # What is not yet connected within a block is compared across its components.
     compared = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     open_ = still_open(labels)
-    closest = compact(in_tiles(open_, NEAREST).distinct().join(compared, ["a", "b"], "left_anti"))
-    if not closest.isEmpty():
-        links = compact(links.unionByName(linked(closest)))
+    large = open_.filter(F.col("size") > JOINED_MOST)
+    if not large.isEmpty():
+        links = compact(links.unionByName(in_tiles(large)))
         labels = link_components(links)
-        compared = compared.unionByName(closest)
         open_ = still_open(labels)
     small = open_.filter(F.col("size") <= JOINED_MOST)
     left = small.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"))
@@ -373,7 +360,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     joined = left.join(right, "key").filter("ca < cb") \
         .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = compact(joined.unionByName(in_tiles(open_)).distinct().join(compared, ["a", "b"], "left_anti"))
+    across = compact(joined.distinct().join(compared, ["a", "b"], "left_anti"))
     more = None if across.isEmpty() else compact(linked(across))
     if more is not None and not more.isEmpty():
         labels = link_components(links.unionByName(more))
