@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from oncaudit.config import DEFAULT_CONFIG
-from oncaudit.plans import analytics, delivery, follow_up, history, identity, quality, research, restatement, steps
+from oncaudit.plans import analytics, delivery, export, follow_up, history, identity, quality, research, restatement, steps
 from oncaudit.plans.audit import Audit
 from oncaudit.sources import job_dir, load_sources, scan_sources as _scan
 
@@ -161,6 +161,8 @@ screening_episodes = _step(identity.screening_episodes)
 severe_distress_follow_up = _step(follow_up.severe_distress_follow_up)
 time_to_next_screen = _step(follow_up.time_to_next_screen)
 care_pathways = _step(follow_up.care_pathways)
+daily_overdue_screens = _step(follow_up.daily_overdue_screens)
+unticked_problem_comments = _step(analytics.unticked_problem_comments)
 late_documentation_restatement = _step(restatement.late_documentation_restatement)
 
 
@@ -172,6 +174,11 @@ def report_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.deliver_reports(_src(spark, source_dir), periods, path, DEFAULT_CONFIG)
 
 
+def questionnaire_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every questionnaire as one nested record, written to JSON files and read back from them."""
+    return export.export_questionnaires(_src(spark, source_dir), job_dir(spark, "questionnaire_export", source_dir))
+
+
 def visit_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity periods of the screening answers of each visit of 2023-2025, brought up to date by every run."""
     cfg = DEFAULT_CONFIG.with_period(dt.date(2023, 1, 1), dt.date(2025, 12, 31))

@@ -6,5 +6,7 @@ analytics      summaries of the report for clinic managers
 quality        source data checks and the quarantine table
 identity       patient identity components and screening episodes
 risk           the missed-screen risk model
+follow_up      what happens after a screen, and who is overdue for one
+export         questionnaires as nested records
 reference_sql  the same queries as DuckDB SQL, used by the tests
 """

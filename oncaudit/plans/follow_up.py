@@ -1,4 +1,4 @@
-"""What happens after a distress screen: follow-up visits, waiting times, care pathways."""
+"""What happens after a distress screen: follow-up visits, waiting times, overdue screens, care pathways."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oncaudit.config import DEFAULT_CONFIG, AuditConfig
-from oncaudit.functions.text import fold, text_to_int
+from oncaudit.functions.text import decode_yes_no, fold, text_to_int
 from oncaudit.operators.eav import NAMED
 from oncaudit.operators.timeline import around
 from oncaudit.plans.audit import Audit
@@ -73,6 +73,61 @@ def time_to_next_screen(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG, start:
         F.product(1 - F.col("n_next") / F.col("at_risk")).over(line.rowsBetween(Window.unboundedPreceding, 0)).alias("still_waiting"))
 
 
+def screened_visits(audit: Audit) -> DataFrame:
+    """The ``visit_id`` of visits with a readable score, a highest attestation of 1 or a declined screen."""
+    cfg, item = audit.cfg, F.col("item_id")
+    decoded = decode_yes_no("answer", lenient=True)
+    scored = F.count(F.when(item == cfg.score_item, text_to_int("answer", "score", lenient=True)))
+    attested = F.max(F.when(item == cfg.attestation_item, decoded))
+    declined = F.count(F.when((item == cfg.declined_item) & (decoded == 1), 1))
+    return audit.answers.filter(NAMED).groupBy("visit_id").agg(scored.alias("_scored"), attested.alias("_attested"), declined.alias("_declined")) \
+        .filter("_scored > 0 OR _attested = 1 OR _declined > 0").select("visit_id")
+
+
+def daily_overdue_screens(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG, start: dt.date = FIRST_DAY,
+                          end: dt.date = LAST_DAY) -> DataFrame:
+    """Per clinic and day of the configured period, patients in care and those of them overdue for a screen.
+
+    A patient is in care at a clinic from a visit there until ``lookback_days``
+    later, and overdue while no visit of these days, at any clinic, was screened.
+    ``start`` and ``end`` bound the visits that are looked at.  Between two dates of
+    a patient nothing changes, so each such stretch counts once where it begins
+    and once where it ends, and running totals give the days.
+    """
+    audit = Audit(src, cfg.with_period(start, end), items=cfg.screening_items)
+    days = cfg.lookback_days
+    visits = audit.cohort.select("visit_id", "mrn", "clinic", "admit_date")
+    known = visits.filter(F.col("mrn").isNotNull())
+    seen = known.filter(F.col("clinic").isNotNull()).select("mrn", "clinic", "admit_date").distinct()
+    screened = known.join(screened_visits(audit), "visit_id", "left_semi").select("mrn", "admit_date").distinct()
+
+    events = seen.select("*", F.col("admit_date").alias("_seen"), F.lit(None).cast("date").alias("_screened")).unionByName(
+        seen.select("mrn", "clinic").distinct().join(screened, "mrn")
+        .select("*", F.lit(None).cast("date").alias("_seen"), F.col("admit_date").alias("_screened")))
+    # One row for each patient, clinic and date, so a window holds no more than the calendar.
+    dates = events.groupBy("mrn", "clinic", "admit_date").agg(F.max("_seen").alias("_seen"), F.max("_screened").alias("_screened"))
+    line = Window.partitionBy("mrn", "clinic").orderBy("admit_date")
+    until_now = line.rowsBetween(Window.unboundedPreceding, 0)
+    stretches = dates.select(
+        "clinic", F.greatest("admit_date", F.lit(cfg.start)).alias("_from"),
+        F.date_add(F.max("_screened").over(until_now), days + 1).alias("_due"),
+        F.least(F.date_sub(F.lead("admit_date").over(line), 1), F.date_add(F.max("_seen").over(until_now), days), F.lit(cfg.end)).alias("_to"),
+        F.max("_seen").over(until_now).isNotNull().alias("_in_care")).filter("_in_care AND _from <= _to")
+    overdue_from = F.greatest("_from", "_due")
+    is_overdue = (overdue_from <= F.col("_to")).cast("int")
+    changes = stretches.select("clinic", F.explode(F.array(
+        F.struct(F.col("_from").alias("day"), F.lit(1).alias("patients"), F.lit(0).alias("overdue")),
+        F.struct(overdue_from.alias("day"), F.lit(0).alias("patients"), is_overdue.alias("overdue")),
+        F.struct(F.date_add("_to", 1).alias("day"), F.lit(-1).alias("patients"), (-is_overdue).alias("overdue")))).alias("c")) \
+        .groupBy("clinic", "c.day").agg(F.sum("c.patients").alias("_patients"), F.sum("c.overdue").alias("_overdue"))
+    calendar = visits.select("clinic").dropna().distinct() \
+        .withColumn("day", F.explode(F.sequence(F.lit(cfg.start), F.lit(cfg.end))))
+    so_far = Window.partitionBy("clinic").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(changes, ["clinic", "day"], "left").select(
+        "clinic", "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(n)
+                           for c, n in (("_patients", "n_patients"), ("_overdue", "n_overdue"))])
+
+
 def care_pathways(src: Sources, cfg: AuditConfig = DEFAULT_CONFIG, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY,
                   least_percent: int = 5) -> DataFrame:
     """Sequences of services that at least ``least_percent`` of the patients passed through in this order.

@@ -23,11 +23,11 @@ def _versions(spark: SparkSession, path: str) -> tuple[int | None, int]:
     return last, number
 
 
-def save_version(df: DataFrame, path: str) -> DataFrame:
+def save_version(df: DataFrame, path: str, format: str = "parquet", **options: str) -> DataFrame:
     """Write ``df`` as the table's next version and return the stored rows."""
     new = f"{path}/v={_versions(df.sparkSession, path)[1]}"
-    df.write.parquet(new)
-    return df.sparkSession.read.schema(df.schema).parquet(new)
+    df.write.format(format).options(**options).save(new)
+    return df.sparkSession.read.format(format).options(**options).schema(df.schema).load(new)
 
 
 def read_version(spark: SparkSession, path: str, schema) -> DataFrame:

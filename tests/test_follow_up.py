@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from oncaudit.operators.timeline import around
-from oncaudit.plans.follow_up import care_pathways, severe_distress_follow_up, time_to_next_screen
+from oncaudit.plans.follow_up import care_pathways, daily_overdue_screens, severe_distress_follow_up, time_to_next_screen
 from tests.builders import CFG, LOC_A, LOC_B, SVC_MED, SVC_RAD_TX, SVC_SUR_ENT, World, ts
 
 START, END = CFG.start, CFG.end
@@ -106,3 +106,29 @@ def test_pathways_equal_brute_force(spark):
     expected = {p: n for p, n in expected.items() if n * 100 >= 40 * len(visits)}
     got = {tuple(r.steps): r.n_patients for r in care_pathways(w.sources(spark), CFG, START, END, 40).collect()}
     assert got == expected and max(map(len, got)) > 2
+
+
+def test_overdue_patients_equal_brute_force(spark):
+    w, visits = World(), []
+    rng = random.Random(11)
+    answers = {"score": ["4", "unclear", None], "attestation": ["Yes", "2", "0", "unclear"], "declined": ["yes ", "no"]}
+    for i in range(70):
+        mrn, day = rng.choice(["M1", "M2", "M3", "M4", None]), dt.date(2020, 1, 1) + dt.timedelta(days=rng.randrange(140))
+        loc = rng.choice([LOC_A, LOC_B])
+        v = w.visit(f"{day} 09:00", vn=f"V-{i}", mrn=mrn, loc=loc)
+        given = {item: rng.sample(answers[item], rng.randint(1, 2)) for item in answers if rng.random() < 0.25}
+        doc = w.document(v, f"{day} 10:00")
+        for item, own in given.items():
+            w.answer(doc, item, *own)
+        attested = {"Yes", "2"} & set(given.get("attestation", [])) == {"Yes"}
+        visits.append((mrn, "Clinic A" if loc == LOC_A else "Clinic B", day,
+                       "4" in given.get("score", []) or attested or "yes " in given.get("declined", [])))
+    w.visits += w.visits[:3]
+    expected = {}
+    for clinic in ("Clinic A", "Clinic B"):
+        for day in (START + dt.timedelta(days=i) for i in range(31)):
+            recent = [v for v in visits if v[0] and 0 <= (day - v[2]).days <= 45]
+            here = {v[0] for v in recent if v[1] == clinic}
+            expected[clinic, day] = (len(here), len(here - {v[0] for v in recent if v[3]}))
+    got = daily_overdue_screens(w.sources(spark), CFG, dt.date(2020, 1, 1), dt.date(2020, 12, 31)).collect()
+    assert {(r.clinic, r.day): tuple(r)[2:] for r in got} == expected and len(got) == 62
