@@ -5,6 +5,7 @@ themselves.  Then each earlier snapshot is asked whether it has a digest: a
 static binary-fuse filter per bucket of digests (about nine bits a digest)
 answers without reading the snapshot, and only digests that pass are looked up
 in the snapshot's own buckets, where the bytes of the two texts are compared.
+Groups that prove equal there are merged; what no filter lets through stays apart.
 A batch becomes a snapshot itself and never changes afterwards.
 
 Texts are equal if their UTF-8 bytes are; null counts as empty.  Of equal
@@ -12,6 +13,7 @@ texts the row with the largest id stays (one of them if that row repeats; a
 null id only if there is no other).  Only digests, ids and counts are shuffled,
 grouped before they move, so a text with any number of copies is one row a
 task; whole texts move only for the byte check, one for each group and batch.
+The few largest groups are broadcast to their rows, so their copies never meet in one task.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from oncaudit.sources.workdir import work_dir
 
 BUCKET_DIGESTS = 200_000  # digests of a snapshot per filter, about
 ARITY = 3
+LARGE_GROUPS = 1_000  # at most so many groups are broadcast
 
 
 def _places(keys: np.ndarray, seed: int, segment: int, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +132,8 @@ def screen(groups: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
         .cogroup(filters.groupBy("bucket")).applyInArrow(_screen, "digest binary")
 
 
-def duplicate_groups(docs: DataFrame, batches: int = 2, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The digest of every row, and of every distinct text ``keep_id`` and ``group_size``.
+def duplicate_groups(docs: DataFrame, batches: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row's ``doc_id`` and ``digest`` with ``keep_id`` and ``group_size`` of its text.
 
     The rows are taken in as ``batches`` batches, dealt by their id; each is
     screened against the snapshots of those before it.
@@ -140,38 +143,56 @@ def duplicate_groups(docs: DataFrame, batches: int = 2, id_col: str = "doc_id",
     rows = _with_digest(docs, id_col, text_col).drop("bytes").withColumn("batch", deal).checkpoint(eager=True)
     grouped = rows.groupBy("batch", "digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")) \
         .checkpoint(eager=True)
-    buckets = 1 + grouped.count() // (batches * BUCKET_DIGESTS)
+    size = grouped.agg(F.count(F.lit(1)), F.coalesce(F.sum("group_size"), F.lit(0))).first()
+    buckets = 1 + size[0] // (batches * BUCKET_DIGESTS)
     again = None
     for b in range(1, batches):
         new = grouped.filter(F.col("batch") == b)
         for old in range(b):
             snapshot = grouped.filter(F.col("batch") == old)
             passed = screen(new, snapshot_filters(snapshot, buckets), buckets)
-            both = passed.join(snapshot, "digest").select("digest", F.col("keep_id").alias("old_id")) \
-                .join(new.select("digest", F.col("keep_id").alias("new_id")), "digest")
+            both = passed.join(snapshot, "digest").select("digest", F.lit(old).alias("home"), F.col("keep_id").alias("old_id")) \
+                .join(new.select("digest", "batch", F.col("keep_id").alias("new_id")), "digest")
             again = both if again is None else again.unionByName(both)
-    if again is None:
-        return rows.drop("batch"), grouped.drop("batch")
-    again = again.checkpoint(eager=True)
+    if again is not None:
+        grouped = _merged(grouped, _same_bytes(docs, again.checkpoint(eager=True), id_col, text_col))
 
-    # One text of each side, compared byte for byte.
-    wanted = again.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id")).distinct()
+    # Groups above this share of all rows are few, whatever the number of rows.
+    large = F.col("group_size") > size[1] // LARGE_GROUPS
+    hot = F.broadcast(grouped.filter(large))
+    return rows.join(hot, ["batch", "digest"]).unionByName(
+        rows.join(hot, ["batch", "digest"], "left_anti").join(grouped.filter(~large), ["batch", "digest"])).drop("batch")
+
+
+def _same_bytes(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The pairs of groups whose texts, one of each side, are equal byte for byte."""
+    wanted = pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id")).distinct()
     texts = _semi(_with_digest(docs, id_col, text_col), wanted).select("doc_id", "digest", "bytes") \
         .dropDuplicates(["doc_id", "digest"])
     old, new = (texts.select("digest", F.col("doc_id").alias(i), F.col("bytes").alias(t))
                 for i, t in (("old_id", "old"), ("new_id", "new")))
-    pairs = again.withColumnsRenamed({"old_id": "_o", "new_id": "_n"}).join(old, "digest").join(new, "digest") \
-        .filter("old_id <=> _o AND new_id <=> _n")
-    if not pairs.filter("old <> new").isEmpty():
+    compared = pairs.withColumnsRenamed({"old_id": "_o", "new_id": "_n"}).join(old, "digest").join(new, "digest") \
+        .filter("old_id <=> _o AND new_id <=> _n") \
+        .select("digest", "batch", "home", (F.col("old") == F.col("new")).alias("same")).checkpoint(eager=True)
+    if not compared.filter("NOT same").isEmpty():
         raise ValueError("different texts share a SHA-256 digest")
-    merged = grouped.groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-    return rows.drop("batch"), merged
+    return compared.drop("same")
+
+
+def _merged(grouped: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The groups of all batches, each with the id and size of the whole it belongs to.
+
+    A group belongs to the first batch in which its text was found.
+    """
+    homes = pairs.groupBy("batch", "digest").agg(F.min("home").alias("home"))
+    placed = grouped.join(homes, ["batch", "digest"], "left").withColumn("home", F.coalesce("home", "batch"))
+    whole = placed.groupBy("home", "digest").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    return placed.select("batch", "digest", "home").join(whole, ["home", "digest"]).drop("home").checkpoint(eager=True)
 
 
 def exact_duplicates(docs: DataFrame, batches: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
-    rows, groups = duplicate_groups(docs, batches, id_col, text_col)
-    found = rows.join(groups, "digest")
+    found = duplicate_groups(docs, batches, id_col, text_col)
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     # A row that repeats with its id: the first of them stays.
     first = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("doc_id")) == 1
@@ -181,17 +202,11 @@ def exact_duplicates(docs: DataFrame, batches: int = 2, id_col: str = "doc_id",
 
 def without_duplicates(docs: DataFrame, batches: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text, all columns as they are."""
-    rows, groups = duplicate_groups(docs, batches, id_col, text_col)
-    stays = rows.join(groups, "digest").filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))) \
-        .groupBy("doc_id", "digest").count()
-    tagged = docs.withColumn("_digest", F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)))
-
-    def among(wanted: DataFrame) -> DataFrame:
-        w = wanted.select(F.col("doc_id").alias("_keep"), F.col("digest").alias("_of"))
-        return tagged.join(w, F.col(id_col).eqNullSafe(F.col("_keep")) & (F.col("_digest") == F.col("_of")), "left_semi")
-
-    stays = stays.checkpoint(eager=True)
-    once, repeated = among(stays.filter("count = 1")), stays.filter("count > 1")
-    if repeated.isEmpty():
-        return once.drop("_digest")
-    return once.unionByName(among(repeated).dropDuplicates([id_col, "_digest"])).drop("_digest")
+    stays = duplicate_groups(docs, batches, id_col, text_col).filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))) \
+        .groupBy("doc_id", "digest").count().checkpoint(eager=True)
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
+    tagged = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), digest.alias("digest"))
+    once, repeated = _semi(tagged, stays.filter("count = 1")), stays.filter("count > 1")
+    if not repeated.isEmpty():
+        once = once.unionByName(_semi(tagged, repeated).dropDuplicates(["doc_id", "digest"]))
+    return once.select("row.*")

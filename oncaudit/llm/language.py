@@ -9,7 +9,9 @@ kept as transition tables, and all texts of a slice walk through them in step,
 in segments of fixed length, so whole texts are parsed at numpy's speed and a
 very long text costs no more memory than many short ones.
 
-Letters count in lower case; any run of other characters is one separator.  A
+Letters count in lower case; any run of other characters is one separator.  The
+commonest letters are told apart one by one, rarer ones (most of Chinese, say) by
+the language that they are typical of.  A
 text that is null or has no letter gets ``und`` with score 0, as does every
 text when there is nothing to learn from.  If languages tie, the first in
 alphabetical order wins.
@@ -33,8 +35,10 @@ UNKNOWN = "und"
 TRAINING_CHARS = 16_000  # labelled text per language
 TRAINING_DOCS = 80  # documents per language that it is taken from, about
 PASSAGE_CHARS = 300  # most that one of them gives, unless the language has too few documents
-LANGUAGES_MOST = 300
-ALPHABET_MOST = 250
+TRAINING_TOTAL = 1_000_000  # characters of all languages; with very many languages each gives less
+LANGUAGES_MOST = 8_000  # more than there are
+ALPHABET_MOST = 200  # letters told apart one by one
+LETTER_GROUPS = 50  # of the other letters, by the language that uses them most
 SEGMENT = 512
 SLICE_BYTES = 1_000_000
 
@@ -50,12 +54,12 @@ def _letters() -> tuple[np.ndarray, np.ndarray]:
     return np.array([c.isalpha() for c in chars]), lower
 
 
-def _symbols(alphabet: str) -> np.ndarray:
-    """Code points as symbols: 0 for what is no letter, 1 for letters outside the alphabet."""
+def _symbols(letters: dict[str, int]) -> np.ndarray:
+    """Code points as symbols: 0 for what is no letter, 1 for letters that ``letters`` lacks."""
     letter, lower = _letters()
     own = letter.astype(np.uint8)
-    for i, c in enumerate(alphabet):
-        own[ord(c)] = i + 2
+    for c, symbol in letters.items():
+        own[ord(c)] = symbol
     return np.where(letter, own[lower], 0).astype(np.uint8)
 
 
@@ -165,12 +169,18 @@ def train(texts: dict[str, str]) -> LanguageModel:
     languages = sorted(texts)
     letter, lower = _letters()
     seen: Counter[str] = Counter()
-    for text in texts.values():
-        points = lower[_code_points(text)]
-        seen.update(map(chr, points[letter[points]].tolist()))
-    alphabet = "".join(sorted(c for c, _ in seen.most_common(ALPHABET_MOST)))
-    symbols = _symbols(alphabet)
-    width, tables, roots, bits, size = len(alphabet) + 3, [], [], [], 0
+    typical: dict[str, tuple[int, int]] = {}
+    for group, lang in enumerate(languages):
+        points = lower[_code_points(texts[lang])]
+        own = Counter(map(chr, points[letter[points]].tolist()))
+        seen.update(own)
+        for c, n in own.items():
+            typical[c] = max(typical.get(c, (0, 0)), (n, group))
+    common = sorted(c for c, _ in seen.most_common(ALPHABET_MOST))
+    letters = {c: 2 + ALPHABET_MOST + group % LETTER_GROUPS for c, (_, group) in typical.items()} \
+        | {c: 2 + i for i, c in enumerate(common)}
+    symbols = _symbols(letters)
+    width, tables, roots, bits, size = 3 + max(letters.values(), default=1), [], [], [], 0
     for lang in languages:
         learned = _parsed(texts[lang], symbols)
         t = suffix_automaton(learned.tolist(), width)
@@ -193,20 +203,17 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
         .orderBy(F.desc("texts"), "lang").limit(LANGUAGES_MOST).collect()
     if not counts:
         return train({})
+    most = min(TRAINING_CHARS, TRAINING_TOTAL // len(counts))
     # Twice as many as are used, as hashes and estimated counts vary.
-    highest = {r["lang"]: int(2 * TRAINING_DOCS / r["texts"] * 2**64) - 2**63 if r["texts"] > 2 * TRAINING_DOCS
-               else 2**63 - 1 for r in counts}
-    share = {r["lang"]: max(PASSAGE_CHARS, 2 * TRAINING_CHARS // max(1, r["texts"])) for r in counts}
-
-    def of_language(values: dict[str, int]) -> Column:
-        return F.create_map(*[c for lang, v in values.items() for c in (F.lit(lang), F.lit(v).cast("long"))])[F.col("lang")]
-
-    sample = rows.filter(F.col("at") <= of_language(highest)) \
-        .groupBy("lang", "at").agg(F.min(F.substring("text", F.lit(1), of_language(share).cast("int"))).alias("text"))
+    limits = [(r["lang"], int(2 * TRAINING_DOCS / r["texts"] * 2**64) - 2**63 if r["texts"] > 2 * TRAINING_DOCS else 2**63 - 1,
+               max(PASSAGE_CHARS, 2 * most // max(1, r["texts"]))) for r in counts]
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, highest long, chars int"))
+    sample = rows.join(limits, "lang").filter("at <= highest") \
+        .groupBy("lang", "at").agg(F.min(F.substring("text", F.lit(1), F.col("chars"))).alias("text"))
     texts: dict[str, str] = {}
     for r in sorted(sample.collect(), key=lambda r: (r["lang"], r["at"])):
-        if len(texts.get(r["lang"], "")) < TRAINING_CHARS:
-            texts[r["lang"]] = (texts.get(r["lang"], "") + "\n" + r["text"])[:TRAINING_CHARS]
+        if len(texts.get(r["lang"], "")) < most:
+            texts[r["lang"]] = (texts.get(r["lang"], "") + "\n" + r["text"])[:most]
     return train(texts)
 
 

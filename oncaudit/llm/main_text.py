@@ -45,8 +45,18 @@ NOISE_NAMES = frozenset("""ad ads advert advertisement advertisements adverts al
     notice notices notification pagination popup promo promotion related share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split())
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<(script|style|template|noscript|textarea|svg|iframe)\b(?:.*?</\1\s*>|.*\Z)
-    |<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>""", re.S | re.I | re.X)
+# Words that say nothing by themselves: with them only, a name keeps its meaning, as in ``site-footer``.
+# In ``share-price`` or ``notice-board`` it doesn't.
+NEUTRAL_WORDS = frozenset("""area article articles bar block bottom box btn button buttons container desktop fixed global
+    google group icon icons inner item items js left link links list media message mobile outer page panel post posts
+    primary reader readers right secondary section site slot sticky stories text thread top unit user users wrap wrapper
+    zone""".split())
+
+# Every alternative matches wherever it begins, up to the end of a page cut short, so nothing is scanned twice.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
+    |<(script|style|template|noscript|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)
+    |<[!?/][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME_PARTS = re.compile(r"[^a-z]+")
 
@@ -57,38 +67,60 @@ def _is_noise(name: str, attributes: str) -> bool:
     if name in SECTIONS or not attributes.strip():
         return False
     for key, *values in _ATTRIBUTE.findall(attributes):
-        words = _NAME_PARTS.split("".join(values).lower())
-        if not (NOISE_ROLES if key.lower() == "role" else NOISE_NAMES).isdisjoint(words):
-            return True
+        known = NOISE_ROLES if key.lower() == "role" else NOISE_NAMES
+        for own in "".join(values).lower().split():
+            words = {w for w in _NAME_PARTS.split(own) if len(w) > 1} - NEUTRAL_WORDS
+            if words and words <= known:
+                return True
     return False
 
 
 def read_page(page: str) -> Iterator[tuple[str, str]]:
-    """Tags as (name, "") and the texts between them as ("", text), without noise."""
-    open_: list[tuple[str, bool]] = []
-    noise, at = 0, 0
-    for m in _TOKEN.finditer(page):
-        if not noise and m.start() > at:
-            yield "", page[at:m.start()]
-        at = m.end()
+    """Tags as (name, "") and the texts between them as ("", text), without noise.
+
+    A noise element reaches to its own end tag, whatever it holds.  Where end
+    tags of its name are missing, the next article, main part or body ends it too.
+    """
+    tags: list[tuple[int, int, str, bool]] = []
+    open_: list[tuple[str, int]] = []
+    depth: Counter[str] = Counter()
+    ends: dict[int, int | None] = {}  # of each noise element's tag, the tag that ends it
+    unclosed: set[str] = set()
+    for i, m in enumerate(_TOKEN.finditer(page)):
         name = (m[3] or "").lower()
+        tags.append((m.start(), m.end(), name, not m[2]))
         if not name:
             continue
         if m[2]:
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == name:
-                    noise -= sum(n for _, n in open_[i:])
-                    del open_[i:]
+            while depth[name]:
+                last, at = open_.pop()
+                depth[last] -= 1
+                if at in ends:
+                    ends[at] = i
+                if last == name:
                     break
+                unclosed.add(last)
         elif name not in VOID and not m[4].endswith("/"):
-            if name in SECTIONS and noise and name in ("article", "main", "body"):
-                open_, noise = [(n, False) for n, _ in open_], 0  # an element before it was left open
-            own = _is_noise(name, m[4])
-            open_.append((name, own))
-            noise += own
-        if not noise:
+            open_.append((name, i))
+            depth[name] += 1
+            if _is_noise(name, m[4]):
+                ends[i] = None
+    unclosed.update(name for name, _ in open_)
+
+    at, until, certain = 0, -1, True
+    for i, (start, end, name, opens) in enumerate(tags):
+        if i > until and start > at:
+            yield "", page[at:start]
+        at = end
+        if i < until:
+            if certain or not opens or name not in ("article", "main", "body"):
+                continue
+            until = -1
+        if i in ends:
+            until, certain = len(tags) if ends[i] is None else ends[i], name not in unclosed
+        elif name:
             yield name, ""
-    if not noise and at < len(page):
+    if until < len(tags) and at < len(page):
         yield "", page[at:]
 
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -324,3 +325,67 @@ def test_missing_languages_are_filled_in(spark):
     df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "text string, lang string, _language int")
     got = {r[2]: r[1] for r in language.with_language(df, language.fit(df)).collect()}
     assert got == {0: "en", 1: "en", 2: "en", 3: "de", 4: "de"}
+
+
+def test_groups_follow_the_filters(docs, monkeypatch):
+    """A filter that lets nothing through leaves every batch's groups apart."""
+    rows = corpus()
+    whole = exact_duplicates.exact_duplicates(docs).filter("kept").count()
+    monkeypatch.setattr(exact_duplicates, "screen", lambda groups, *_: groups.select("digest").limit(0))
+    apart = exact_duplicates.exact_duplicates(docs)
+    assert apart.count() == len(rows) and apart.filter("kept").count() > whole == len({r[1] or "" for r in rows})
+
+
+def test_exact_duplicates_keep_columns_of_any_name(spark):
+    df = spark.createDataFrame([(1, "a", 5, "x"), (2, "a", 6, "y"), (3, None, 7, "z")], "doc_id long, text string, digest int, _digest string")
+    assert sorted(map(tuple, exact_duplicates.without_duplicates(df).collect())) == [(2, "a", 6, "y"), (3, None, 7, "z")]
+
+
+def test_main_text_without_nested_comments_and_with_its_boxes():
+    article = "<p>" + "some words of the article " * 40 + "</p>"
+    page = f"""<body><div class="site-header">Top</div><article>{article}<div class="share-price">Up five</div><div
+      class="notice-board">Meeting at noon</div></article><section class="comments">
+      {'<article><p>a reader says ' + 'this and that ' * 40 + '</p></article>' * 3}</section><div class="ad-slot-2">Buy</div></body>"""
+    text = main_text.main_text(page, {})
+    assert text.endswith("Up five\nMeeting at noon") and "reader" not in text and "Top" not in text and "Buy" not in text
+    left_open = f"<body><div><div class='ad'>Buy<article>{article}</article></div></body>"
+    assert main_text.main_text(left_open, {}).startswith("some words")
+    assert main_text.main_text('<p>one <a title="x>y" href=z>two</a> <b ">three</b> four <a hre', {"a": 0.1, "b": 0.1}) == "one two three four"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a>", "</b>", "<a ='", '<p class="x', "<![CDATA[", "<!-", "<div><p>x</div>"])
+def test_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)), {})
+    assert time.process_time() - start < 10
+
+
+def test_short_benchmark_items_match_word_for_word(spark):
+    bench = spark.createDataFrame([(1, "Why is the sky blue?"), (2, "Yes."), (3, "!!")], "item_id long, text string")
+    texts = ["so: why IS the sky blue then", "why is the sky dark blue", "yes", "yes and no", "why is the", "sky blue", "?"]
+    got = contamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, 5, 5), (2, 2, 0, 1, 1)]
+
+
+def test_an_opening_that_many_items_share():
+    rng = random.Random(9)
+    opening = " ".join(f"o{i}" for i in range(12))
+
+    def texts(n):
+        return [f"{opening} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(20)) for _ in range(n)]
+    items = texts(800)
+    block = contamination.SeedBlock.build(list(range(800)), items)
+    assert sum(len(at) for _, at in block._candidates(contamination.word_hashes(pa.array(texts(800)), contamination.NOT_ALPHANUMERIC)[0])) < 800
+    assert [m[:3] for m in block.matches(pa.array(["x " + items[7], *texts(5), items[3]]))] == [(0, 7, 1), (6, 3, 0)]
+    # Thirteen shared words are a passage of all the items that have them.
+    longer = contamination.SeedBlock.build(list(range(50)), [f"{opening} more {t}" for t in texts(50)])
+    assert len(list(longer.matches(pa.array([f"a {opening} more b"])))) == 50
+
+
+def test_languages_with_large_alphabets():
+    rng = random.Random(10)
+    alphabets = {"x": [chr(0x4E00 + i) for i in range(1500)], "y": [chr(0x6000 + i) for i in range(1500)]}
+    model = language.train({k: "".join(rng.choices(v, k=16_000)) for k, v in alphabets.items()})
+    for k, letters in alphabets.items():
+        langs, _ = language.predict(model, pa.array(["".join(rng.choices(letters, k=12)) for _ in range(200)]))
+        assert langs.count(k) >= 198
