@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from oncaudit.llm.minmax_duplicates import joining_links
+from oncaudit.llm.minmax_duplicates import BROADCAST_MOST, joining_links
 from oncaudit.llm.words import mix, shingle_sets, slices, word_hashes
 from oncaudit.operators.components import compact, link_components
 from oncaudit.sources.workdir import work_dir
@@ -377,10 +377,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "node", F.lit(True).alias("stays")))
 
 
-def _with_node(batches, column: int, width: int):
+def _with_node(batches, column: int, width: int, name: str):
     for batch in batches:
         nodes = [_node(s) if len(s) else None for _, sets in _sets(batch.column(column), width) for s in sets]
-        yield batch.append_column("_node", pa.array(nodes, pa.int64()))
+        yield batch.append_column(name, pa.array(nodes, pa.int64()))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -391,15 +391,19 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     marked = compact(near_duplicates(docs, id_col, text_col).filter("node IS NOT NULL")
                      .groupBy("doc_id", "node", "stays").count().filter("NOT stays OR count > 1"))
-    rows = docs.mapInArrow(partial(_with_node, column=docs.columns.index(text_col), width=WIDTH),
-                           StructType([*docs.schema.fields, StructField("_node", LongType())]))
-
-    def matching(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
-        w = wanted.select(F.col("doc_id").alias("_id"), F.col("node").alias("_of"))
-        return rows.join(w, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_node") == F.col("_of")), how)
-
-    kept, repeated = matching(rows, marked.filter("NOT stays"), "left_anti"), marked.filter("stays")
+    free = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name, so it clashes with none
+    rows = docs.mapInArrow(partial(_with_node, column=docs.columns.index(text_col), width=WIDTH, name=free),
+                           StructType([*docs.schema.fields, StructField(free, LongType())]))
+
+    def matching(wanted: DataFrame, how: str, rows: DataFrame = rows) -> DataFrame:
+        # Sixteen bytes a row, whatever the ids are.
+        w = wanted.select(F.xxhash64("doc_id").alias(f"{free}id"), F.col("node").alias(f"{free}of"))
+        if w.count() <= BROADCAST_MOST:  # Otherwise Spark would shuffle all texts.
+            w = F.broadcast(w)
+        return rows.join(w, (F.xxhash64(id_col) == F.col(f"{free}id")) & (F.col(free) == F.col(f"{free}of")), how)
+
+    kept, repeated = matching(marked.filter("NOT stays"), "left_anti"), marked.filter("stays")
     if repeated.isEmpty():
-        return kept.drop("_node")
-    return matching(kept, repeated, "left_anti").unionByName(
-        matching(kept, repeated, "left_semi").dropDuplicates([id_col, "_node"])).drop("_node")
+        return kept.drop(free)
+    return matching(repeated, "left_anti", kept).unionByName(
+        matching(repeated, "left_semi", kept).dropDuplicates([id_col, free])).drop(free)

@@ -88,6 +88,14 @@ def test_near_duplicates_keep_different_texts_of_one_id(spark):
     assert len({(2, e), (2, f"{e} end")} & set(map(tuple, kept))) == 1
 
 
+def test_similar_texts_are_dropped_without_moving_the_others(spark):
+    text = " ".join(f"a{i}" for i in range(40))
+    df = spark.createDataFrame([(1, text, 5, 6), (2, f"{text} end", 7, 8)], "doc_id long, text string, _node int, _id int")
+    kept = near_duplicates.one_of_each(df)
+    assert list(map(tuple, kept.collect())) == [(1, text, 5, 6)]
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_similar_sets_share_a_join_key(seed):
     rng = np.random.default_rng(seed)
