@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 SHARD_TOKENS = 1_000_000
 BLOCK_BITS = 512
 CACHE_WORDS = 600_000
+SLICE_BYTES = 4_000_000
 
 
 @dataclass
@@ -105,12 +108,12 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.uint16 if len(self.zeros) <= 16 else np.uint32)
         for shift, row in enumerate(range(len(self.zeros) - 1, -1, -1)):
             one = np.unpackbits(self.planes[row], count=self.length).view(bool)
             back = np.empty_like(ids)
             back[~one] = ids[:self.zeros[row]]
-            back[one] = ids[self.zeros[row]:] | np.uint32(1 << shift)
+            back[one] = ids[self.zeros[row]:] | ids.dtype.type(1 << shift)
             ids = back
         return ids
 
@@ -122,6 +125,7 @@ _HIDDEN = [b for b in range(256) if b not in set(_SHOWN)]
 _BYTE_CHARS = {**{b: chr(b) for b in _SHOWN}, **{b: chr(256 + i) for i, b in enumerate(_HIDDEN)}}
 _LATIN_END = "ɐ"
 _DOTTED_I = "\u0130"
+_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _WITH_MARKS = re.compile(r"([^\W\d_]+)([^\w\s']+)")
 
 
@@ -136,7 +140,7 @@ def _is_plain(word: str) -> bool:
 
 
 class WordEncoder(dict):
-    """Ids of white-space separated words, as bytes; each new word is encoded once.
+    """Ids of words without white space around them, as bytes; each new word is encoded once.
 
     Fits tokenizers that drop white space and fold case, so that a word's ids
     do not depend on its neighbours.
@@ -151,25 +155,61 @@ class WordEncoder(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        plain = _is_plain(word)
-        if plain and word.isalpha() and max(word) < _LATIN_END:
+        latin = word.isascii() or max(word) < _LATIN_END and _DOTTED_I not in word
+        if latin and word.isalpha():
             # Letters only: what the library's normaliser and splitter would hand to its model.
-            shown = word.lower() if word.isascii() else "".join(map(_BYTE_CHARS.__getitem__, word.lower().encode()))
-            ids = [t.id for t in self.model.tokenize(shown)]
-        elif plain and (m := _WITH_MARKS.fullmatch(word)):
-            self[word] = out = self[m[1]] + self[m[2]]
-            return out
+            lower = word.lower()
+            if lower != word:
+                out = self[lower]
+            else:
+                shown = word if word.isascii() else "".join(map(_BYTE_CHARS.__getitem__, word.encode()))
+                out = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+        elif (m := _WITH_MARKS.fullmatch(word)) and (latin or _is_plain(word)):
+            out = self[m[1]] + self[m[2]]
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = out = np.array(ids, "<u4").tobytes()
+            out = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = out
         return out
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text; each distinct word of the texts is looked up once."""
         if len(self) > CACHE_WORDS:
             self.clear()
-        if re.search("[\x1c-\x1f]", text):  # str.split() takes these for white space
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, text.split()))
+        words, places = _words(texts)
+        distinct = words.dictionary_encode()
+        bare = pc.ascii_trim_whitespace(distinct.dictionary).to_numpy(zero_copy_only=False)
+        ids = pa.array(map(self.__getitem__, bare.tolist()), pa.large_binary()).take(distinct.indices)
+        starts, stretch = _layout(ids)
+        ends = starts[places].tolist()
+        return [stretch[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+
+def _layout(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values of a large string or binary column start, its end included, and all their bytes."""
+    _, starts, stretch = column.buffers()
+    if not len(column) or stretch is None:
+        return np.zeros(len(column) + 1, np.int64), np.zeros(0, np.uint8)
+    starts = np.frombuffer(starts, np.int64)[column.offset:column.offset + len(column) + 1]
+    return starts - starts[0], np.frombuffer(stretch, np.uint8)[starts[0]:starts[-1]]
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space that ends it, and how many stand before each text."""
+    starts, stretch = _layout(texts.cast(pa.large_string()).fill_null(""))
+    last = _WHITE[stretch]
+    last[starts[1:][np.diff(starts) > 0] - 1] = True
+    ends = np.concatenate(([0], np.flatnonzero(last) + 1))
+    words = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(stretch))
+    return words, np.searchsorted(ends, starts)
+
+
+def _slices(batch: pa.RecordBatch):
+    """A batch in stretches of rows with about ``SLICE_BYTES`` of text; a longer text stands alone."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(size // SLICE_BYTES)) + 1).tolist(), len(batch)]
+    for lo, hi in zip(cuts, cuts[1:]):
+        if lo < hi:
+            yield batch.slice(lo, hi - lo)
 
 
 @lru_cache(maxsize=1)
@@ -181,9 +221,8 @@ def _encode(batches, definition, end_id: int):
     encoder = _encoder(definition.value)
     end = np.array([end_id], "<u4").tobytes()
     for batch in batches:
-        for lo in range(0, len(batch), 500):
-            part = batch.slice(lo, 500)
-            ids = [encoder.encode(t or "") + end for t in part.column(1).to_pylist()]
+        for part in _slices(batch):
+            ids = [own + end for own in encoder.encode(part.column(1))]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 

@@ -175,6 +175,20 @@ def test_token_files_give_the_librarys_ids(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/e").count() == 0
 
 
+def test_words_looked_up_in_batches_have_the_librarys_ids(monkeypatch):
+    """Random strings of letters, marks and all kinds of white space, in batches of a few texts and as one."""
+    rng = random.Random(3)
+    signs = "abcXYZ éÉßñÑ\u0130\u0301\u030cJjIiσΣς\u00a0\u0085\x1c\x1f\t\n\v '.,!*09٣中ªµŉſ\u212aﬁ🙂<|>\x00"
+    texts = ["".join(rng.choices(signs, k=rng.randrange(14))) for _ in range(5000)] + [None, "", " ", "<|endoftext|>", "don't"]
+    encoder = token_files.WordEncoder(tokenizer_file(WORD_TOKENIZER).decode())
+    wanted = [np.array(encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    for size in (50, 10**9):
+        monkeypatch.setattr(token_files, "SLICE_BYTES", size)
+        assert [ids for part in token_files._slices(batch) for ids in encoder.encode(part.column(1))] == wanted
+    assert encoder.encode(pa.array([], pa.string())) == [] and encoder.encode(pa.array([None, ""], pa.string())) == [b"", b""]
+
+
 def test_byte_pairs_round_trip_and_stitching(docs, monkeypatch):
     ranks = tokenizer_file(BYTE_RANKS)
     encoder = byte_pairs.ByteEncoder(ranks)
