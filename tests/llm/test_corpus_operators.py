@@ -114,6 +114,15 @@ def test_similar_sets_share_a_join_key(seed):
             assert len(np.intersect1d(*keys)), (n, len(a), len(b))
 
 
+def test_sketches_take_the_same_space_in_any_number_of_parts():
+    rng = np.random.default_rng(3)
+    entries = np.empty(20_000, near_duplicates._ENTRY)
+    entries["key"], entries["node"] = rng.integers(0, 1 << 63, 20_000), np.repeat(rng.integers(-1 << 62, 1 << 62, 200), 100)
+    size = [sum(len(v) for r in near_duplicates._packed(entries, parts).to_pylist() for v in r.values() if isinstance(v, bytes))
+            for parts in (2, 500)]
+    assert size[0] == size[1] <= 8 * len(entries)
+
+
 @pytest.mark.parametrize("batches", [1, 2, 3])
 def test_exact_duplicates(docs, empty, batches):
     rows = corpus()
