@@ -123,6 +123,16 @@ def test_sketches_take_the_same_space_in_any_number_of_parts():
     assert size[0] == size[1] <= 8 * len(entries)
 
 
+def test_blocks_of_the_same_nodes_are_one(spark):
+    nodes = [5 << 32, 5 << 32 | 1, -7 << 32 | 3]  # the upper halves of the first two are equal
+    rows = [(key, half) for key in range(50) for half in (5, -7)] + [(99, 5), (99, 5)]
+    got = near_duplicates._blocks(spark.createDataFrame(rows, "key long, half int"), spark.createDataFrame([(n,) for n in nodes], "node long"))
+    found = {}
+    for r in got.collect():
+        found.setdefault((r["key"], r["shares"]), []).append(r["node"])
+    assert sorted((shares, sorted(block)) for (_, shares), block in found.items()) == [(1, sorted(nodes[:2])), (50, sorted(nodes))]
+
+
 @pytest.mark.parametrize("batches", [1, 2, 3])
 def test_exact_duplicates(docs, empty, batches):
     rows = corpus()
