@@ -309,6 +309,19 @@ def test_toxicity_on_held_out_documents(spark, docs, empty):
     assert toxicity.score_toxicity(docs, toxicity.fit(empty, labels)).count() == len(corpus())
 
 
+def test_toxicity_learns_from_every_label(spark, monkeypatch):
+    """Toxic texts are the last of many in the order of their ids' hashes, and are found in all parts."""
+    monkeypatch.setattr(toxicity, "PART_DOCS", 2_000)
+    rng = random.Random(8)
+    words = [f"u{i}" for i in range(300)]
+    ids = [r[0] for r in spark.range(7_000).orderBy(F.xxhash64("id")).collect()]
+    rows = spark.createDataFrame([(i, " ".join([*rng.choices(words, k=9), "vileword" if n >= 6_500 else "u0"]), "en", int(n >= 6_500))
+                                  for n, i in enumerate(ids)], "doc_id long, text string, lang string, toxic int")
+    got = toxicity.score_toxicity(rows, toxicity.fit(rows, rows), ["toxic"]).groupBy("toxic", "predicted").count().collect()
+    right = {r["toxic"]: r["count"] for r in got if r["toxic"] == r["predicted"]}
+    assert right.get(1, 0) > 490 and right.get(0, 0) > 6_400
+
+
 def test_quality_on_held_out_documents(spark, docs, empty):
     rows, labels = labelled(spark, " ".join(["SPAM!!"] * 20), "bad")
     labels = labels.select("doc_id", (1 - F.col("bad")).alias("quality"))
