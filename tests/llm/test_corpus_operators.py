@@ -88,6 +88,20 @@ def test_near_duplicates_keep_different_texts_of_one_id(spark):
     assert len({(2, e), (2, f"{e} end")} & set(map(tuple, kept))) == 1
 
 
+def test_near_duplicates_leave_no_shuffle_files(spark, docs):
+    def shuffles():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"/shuffle_(\d+)_", disk.getAllFiles().mkString(" ")))
+
+    before = shuffles()
+    found = near_duplicates.near_duplicates(docs)
+    until = time.time() + 10  # Spark removes them in the background; a cancelled stage may write one late.
+    while len(shuffles() - before) > 4 and time.time() < until:
+        time.sleep(0.2)
+    assert len(shuffles() - before) <= 4
+    assert found.count() == found.count() == len(corpus())
+
+
 def test_similar_texts_are_dropped_without_moving_the_others(spark):
     text = " ".join(f"a{i}" for i in range(40))
     df = spark.createDataFrame([(1, text, 5, 6), (2, f"{text} end", 7, 8)], "doc_id long, text string, _node int, _id int")
