@@ -12,6 +12,7 @@ from oncaudit.config import DEFAULT_CONFIG
 from oncaudit.plans.audit import Audit
 from oncaudit.sources import load_sources
 from oncaudit.streaming import upsert
+from tests import builders
 from tests.conftest import data_path
 
 CFG = DEFAULT_CONFIG.with_period(dt.date(2023, 1, 1), dt.date(2025, 12, 31))
@@ -51,3 +52,18 @@ def test_later_arrivals_are_taken_in(spark):
         expected = sorted(map(tuple, upsert.visit_status(Audit(now, CFG)).collect()))
         got = upsert.upsert_visit_status(spark, now, job, CFG)
         assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_batches_store_only_what_they_apply(spark):
+    """Each arrived row is stored once, by its own batch, however many batches follow."""
+    w = builders.World()  # made-up visits: two client records of one patient, and another patient
+    visits = [w.visit("2020-03-02T09:00", "V-1", "M1", client=1), w.visit("2020-03-09T09:00", "V-2", "M1", client=2),
+              w.visit("2020-03-10T09:00", "V-3", "M2", client=3)]
+    for visit, created, score in zip(visits, ("2020-03-02T10:00", "2021-03-09T10:00", "2022-03-10T10:00"), "479"):
+        w.answer(w.document(visit, created), "score", score)
+    src, job = w.sources(spark), tempfile.mkdtemp(prefix="upsert-once-")
+    got = upsert.upsert_visit_status(spark, src, job, builders.CFG)
+    expected = sorted(map(tuple, upsert.visit_status(Audit(src, builders.CFG)).collect()))
+    assert sorted(map(tuple, got.collect())) == expected
+    stored = spark.read.parquet(f"{job}/applied").groupBy("v").count().collect()
+    assert sorted(map(tuple, stored)) == [(0, 2), (1, 2), (2, 2)]
