@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +138,18 @@ def test_sketches_take_the_same_space_in_any_number_of_parts():
     assert size[0] == size[1] <= 8 * len(entries)
 
 
+def test_long_batches_are_sketched_in_little_memory():
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(400)) for _ in range(4000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    try:
+        assert list(near_duplicates._sketches([batch], 5, 75, 4, np.zeros(0, np.uint64)))
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_blocks_of_the_same_nodes_are_one(spark):
     nodes = [5 << 32, 5 << 32 | 1, -7 << 32 | 3]  # the upper halves of the first two are equal
     rows = [(key, half) for key in range(50) for half in (5, -7)] + [(99, 5), (99, 5)]
